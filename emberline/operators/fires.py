@@ -99,10 +99,16 @@ def incident_fire_layer(fires: DataFrame, event_id: int) -> DataFrame:
     return layer.orderBy(F.col("event_time").asc_nulls_first(), F.col("fire_location_id"))
 
 
+def hour_start(ts: str):
+    """The clock hour of a zone-free timestamp, still zone-free (no session-zone conversion)."""
+    t = F.col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def hourly_incident_stats(fires: DataFrame) -> DataFrame:
     """Readings, hottest temperature and mean wind speed per incident and clock hour."""
     return (fires.where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull())
-            .groupBy("event_id", F.date_trunc("hour", "event_time").alias("hour_start"))
+            .groupBy("event_id", hour_start("event_time").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.max("sensor_temp_degrees_celsius").alias("max_temperature"),
                  F.avg("wind_speed_m_per_sec").alias("mean_wind_speed")))

@@ -55,7 +55,8 @@ def sensor_outages(fires: DataFrame, gap_minutes: int = 60) -> DataFrame:
     pairs = sensor_readings(fires).select(
         *SENSOR_KEY, F.col("event_time").alias("gap_start"), F.col("fire_location_id").alias("before_id"),
         F.lead("event_time").over(w).alias("gap_end"), F.lead("fire_location_id").over(w).alias("after_id"))
-    return pairs.where(F.col("gap_end") > F.col("gap_start") + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
+    return (pairs.where(F.col("gap_end") > F.col("gap_start") + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
+            .select(*SENSOR_KEY, "gap_start", "gap_end", "before_id", "after_id"))
 
 
 def wind_shift_alerts(fires: DataFrame, within_minutes: int = 60, min_turn_deg: int = 90) -> DataFrame:

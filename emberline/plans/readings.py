@@ -131,8 +131,8 @@ SELECT fire_location_id, event_id, previous_id, date_diff('second', pt, event_ti
        sensor_temp_degrees_celsius - ptemp AS temperature_change FROM r"""
 
 SENSOR_OUTAGES_SQL = f"""WITH s AS ({_SENSOR_ROWS}),
-r AS (SELECT event_id, fire_latitude, fire_longitude, event_time AS gap_start, fire_location_id AS before_id,
-             lead(event_time) OVER w AS gap_end, lead(fire_location_id) OVER w AS after_id FROM s
+r AS (SELECT event_id, fire_latitude, fire_longitude, event_time AS gap_start, lead(event_time) OVER w AS gap_end,
+             fire_location_id AS before_id, lead(fire_location_id) OVER w AS after_id FROM s
       WINDOW w AS (PARTITION BY event_id, fire_latitude, fire_longitude ORDER BY event_time, fire_location_id))
 SELECT * FROM r WHERE gap_end > gap_start + INTERVAL 60 MINUTE"""
 

@@ -39,43 +39,54 @@ def _time_value(v: Column) -> Column:
 
 def parse_fields(lines: DataFrame, fields: list[str], kinds: dict[str, str],
                  text_max: int | None = None) -> DataFrame:
-    """Adds the typed fields, ``is_data`` (false for the end marker) and ``reason`` (NULL when good)."""
-    parts = F.split(F.col("line"), _SPLIT, -1)
-    df = lines.withColumn("_parts", parts)
-    checks: list[tuple[Column, str]] = [(F.size("_parts") != len(fields), f"expected {len(fields)} fields")]
-    typed = {}
+    """Adds the typed fields, ``is_data`` (false for the end marker) and ``reason`` (NULL when good).
+
+    The work is staged (raw field, unquoted value, typed value, fault) so each
+    step is computed once per line and the generated code stays small.
+    """
+    df = lines.withColumn("_parts", F.split(F.col("line"), _SPLIT, -1))
+    raw = {f"_raw{i}": F.try_element_at(F.col("_parts"), F.lit(i + 1)) for i in range(len(fields))}
+    df = df.withColumns(raw)
+    unquoted = {}
+    for i in range(len(fields)):
+        r = F.col(f"_raw{i}")
+        quoted = r.rlike(r'^".*"$') & (F.length(r) >= 2)
+        unquoted[f"_val{i}"] = F.when(quoted, F.expr(f"substr(_raw{i}, 2, length(_raw{i}) - 2)")).otherwise(r)
+    df = df.withColumns(unquoted)
+    typed, faults = {}, []
     for i, name in enumerate(fields):
-        raw = F.try_element_at(F.col("_parts"), F.lit(i + 1))
-        quoted = raw.rlike(r'^".*"$') & (F.length(raw) >= 2)
-        value = F.when(quoted, F.expr(f"substr(try_element_at(_parts, {i + 1}), 2, "
-                                      f"length(try_element_at(_parts, {i + 1})) - 2)")).otherwise(raw)
+        raw_c, value = F.col(f"_raw{i}"), F.col(f"_val{i}")
         kind = kinds[name]
         if kind == "text":
-            present = ~(F.coalesce(raw, F.lit("")) == "")
+            present = F.coalesce(raw_c, F.lit("")) != ""
             typed[name] = F.when(present, value)
             if text_max is not None:
-                checks.append((present & (F.length(value) > text_max), f"{name} longer than {text_max}"))
+                faults.append((present & (F.length(value) > text_max), f"{name} longer than {text_max}"))
             continue
         present = F.coalesce(value, F.lit("")) != ""
         if kind == "integer":
             parsed = F.when(value.rlike(_INTEGER), value.try_cast("long"))
-            checks.append((present & parsed.isNull(), f"{name} is not an integer"))
+            message = f"{name} is not an integer"
         elif kind == "real":
             parsed = F.when(value.rlike(_DECIMAL), value.try_cast("double"))
-            checks.append((present & parsed.isNull(), f"{name} is not a number"))
+            message = f"{name} is not a number"
         else:
             parsed = _time_value(value)
-            checks.append((present & parsed.isNull(), f"{name} is not a valid yyyy-MM-dd HH:mm:ss time"))
+            message = f"{name} is not a valid yyyy-MM-dd HH:mm:ss time"
         typed[name] = F.when(present, parsed)
-    reason = None
-    for cond, text in checks:
-        reason = F.when(cond, F.lit(text)) if reason is None else reason.when(cond, F.lit(text))
+        faults.append(((F.coalesce(F.col(f"_val{i}"), F.lit("")) != "") & F.col(name).isNull(), message))
+    df = df.withColumns(typed)
+    reason = F.when(F.size("_parts") != len(fields), F.lit(f"expected {len(fields)} fields"))
+    for cond, text in faults:
+        reason = reason.when(cond, F.lit(text))
     is_data = F.col("line") != F.lit(END_OF_DATA)
-    out = df.withColumn("is_data", is_data).withColumn("reason", F.when(is_data, reason))
-    # Typed values only mean something for good lines; the size check guards short lines.
-    out = out.withColumns({name: F.when(F.col("reason").isNull() & F.col("is_data"), col)
-                           for name, col in typed.items()})
-    return out.drop("_parts")
+    # The partition id (always >= 0) is non-deterministic to the optimizer, so a filter
+    # on ``reason`` stays above this projection instead of being rewritten into every
+    # parse step; each step then runs once per line.
+    out = df.withColumn("is_data", is_data).withColumn(
+        "reason", F.when(is_data & (F.spark_partition_id() >= 0), reason))
+    helpers = ["_parts"] + [f"_raw{i}" for i in range(len(fields))] + [f"_val{i}" for i in range(len(fields))]
+    return out.drop(*helpers)
 
 
 def parse_fire_lines(lines: DataFrame) -> DataFrame:
