@@ -143,3 +143,8 @@ r AS (SELECT fire_location_id, event_id, event_time,
 SELECT fire_location_id, event_id, event_time, high_water,
        date_diff('second', event_time, high_water) AS lateness_seconds
 FROM r WHERE high_water > event_time + INTERVAL 60 MINUTE"""
+
+
+def fire_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from emberline.operators.clusters import fire_clusters as clusters
+    return clusters(read_fires(spark, root), link_m=100.0)
