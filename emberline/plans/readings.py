@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.operators import clusters
 from emberline.operators import fires as fire_ops
 from emberline.operators import sensors
 from emberline.schemas import FIRE_SORT_KEYS
@@ -146,5 +147,4 @@ FROM r WHERE high_water > event_time + INTERVAL 60 MINUTE"""
 
 
 def fire_clusters(spark: SparkSession, root: str) -> DataFrame:
-    from emberline.operators.clusters import fire_clusters as clusters
-    return clusters(read_fires(spark, root), link_m=100.0)
+    return clusters.fire_clusters(read_fires(spark, root), link_m=100.0)
