@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.geo import is_real
 from emberline.operators import spatial
-from emberline.session import shared_dir
+from emberline.session import new_run_dir, written
 
 
 def min_label_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -15,20 +15,21 @@ def min_label_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
     ``edges`` holds (src, dst) in both directions, including a self edge per
     node. Each round takes the least label among a node's neighbours, then jumps
-    to the label's own label, which halves chain lengths as rounds go on. Every
-    round is checkpointed in the shared folder, so lineage stays short and a lost
-    executor only repeats one round. The loop ends when no label changes.
+    to the label's own label, which shortens label chains as rounds go on. Each
+    round's labels are written as a table in the shared folder and read back, so
+    plans stay short and a lost executor only repeats one round. The loop ends
+    when no label changes.
     """
-    shared_dir(edges.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.groupBy("src").agg(F.min("dst").alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    folder = new_run_dir(edges.sparkSession, "components")
+    edges = written(edges, folder, "edges")
+    labels = written(edges.groupBy("src").agg(F.min("dst").alias("label")).withColumnRenamed("src", "node"),
+                      folder, "labels-0")
+    for round_no in range(1, max_rounds + 1):
         spread = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
                   .groupBy("src").agg(F.min("label").alias("near")).withColumnRenamed("src", "node"))
         jumped = (spread.join(labels.select(F.col("node").alias("near"), F.col("label").alias("far")), "near", "left")
                   .select("node", F.least("near", F.coalesce("far", "near")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = written(jumped, folder, f"labels-{round_no}")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         if changed.limit(1).count() == 0:
             return jumped

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import assign, fires as fire_ops
+from emberline.operators import assign, fires as fire_ops, planning
 from emberline.plans.sql import NEAREST_CTE, PAIRS_CTE, SAFE_ZONES_CTE, haversine_sql, real_sql
 from emberline.sources.tables import read_fires, read_trucks
 
@@ -148,3 +148,12 @@ d AS (
     AND (o.fire_latitude <> z.fire_latitude OR o.fire_longitude <> z.fire_longitude))
 SELECT fire_location_id, event_id, count(*) AS readings_near, min(dist) AS nearest_other_m
 FROM d WHERE dist <= 50 GROUP BY fire_location_id, event_id"""
+
+
+def balanced_truck_assignment(spark: SparkSession, root: str) -> DataFrame:
+    return planning.balanced_truck_assignment(*_inputs(spark, root), capacity=3, choices=5)
+
+
+def staging_area_clusters(spark: SparkSession, root: str) -> DataFrame:
+    advisories = assign.movement_advisories(assign.nearest_safe_zone(*_inputs(spark, root)))
+    return planning.staging_area_clusters(advisories, link_m=300.0)

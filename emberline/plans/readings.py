@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import clusters
+from emberline.operators import clusters, forecast
 from emberline.operators import fires as fire_ops
 from emberline.operators import sensors
 from emberline.schemas import FIRE_SORT_KEYS
@@ -148,3 +148,7 @@ FROM r WHERE high_water > event_time + INTERVAL 60 MINUTE"""
 
 def fire_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.fire_clusters(read_fires(spark, root), link_m=100.0)
+
+
+def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.temperature_forecast(read_fires(spark, root), horizon_minutes=60, history_hours=24)

@@ -12,7 +12,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "emberline",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs are planned for.
 
     Adaptive execution stays on so skewed joins are split at run time and small
@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "emberline",
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, str(value))
     return builder.getOrCreate()
 
 
@@ -64,3 +66,15 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def written(df, folder: str, name: str):
+    """``df`` written as a table under ``folder`` and read back.
+
+    Cuts lineage like a checkpoint, and the new plan is a plain scan with no
+    carried-over constraints, so loops that feed a result into the next round
+    keep short, cheap plans.
+    """
+    path = f"{folder}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
