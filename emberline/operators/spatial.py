@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.geo import haversine_m
+from emberline.session import new_run_dir, written
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,10 @@ class Grid:
 
     With the defaults the levels are 2.56°, 0.32°, 0.04° and 0.005° squares. ``salts``
     gives, per level, how many ways the joins into that level are salted; the
-    last entry salts the join of the finest cells to their points.
+    last entry salts the join of the finest cells to their points. A level (or
+    the point table) with at most ``broadcast_rows`` rows, counted after it is
+    written, is broadcast instead: no shuffle, and the queries keep their
+    partitioning from one level to the next.
     """
 
     finest_deg: float = 0.005
@@ -43,6 +47,7 @@ class Grid:
     levels: int = 4
     salts: tuple = field(default=(16, 8, 2, 1, 1))
     slack_m: float = 1.0
+    broadcast_rows: int = 500_000
 
     def shift(self, level: int) -> int:
         return self.fanout_bits * (self.levels - 1 - level)
@@ -87,8 +92,11 @@ def build_cells(points: DataFrame, group_cols: list[str], grid: Grid = DEFAULT_G
                  F.sum(_P_W).alias("c_w")))
 
 
-def _salted(left: DataFrame, right: DataFrame, on: list[str], salts: int) -> DataFrame:
-    """Inner join where each left row picks one of ``salts`` copies of the right rows."""
+def _salted(left: DataFrame, right: DataFrame, on: list[str], salts: int, small: bool = False) -> DataFrame:
+    """Inner join where each left row picks one of ``salts`` copies of the right rows,
+    or a broadcast join when the right side is known to be ``small``."""
+    if small:
+        return left.join(F.broadcast(right), on, "inner")
     if salts <= 1:
         return left.join(right, on, "inner")
     left = left.withColumn("_salt", F.pmod(F.xxhash64(_Q_LAT, _Q_LON), F.lit(salts)).cast("int"))
@@ -121,11 +129,15 @@ def _prune(cand: DataFrame, query_key: list[str], k: int, eps: float, slack_m: f
 
 
 def _descend(queries: DataFrame, cells: DataFrame, group_cols: list[str], query_key: list[str],
-             grid: Grid, k: int, eps: float, radius_m: float | None) -> DataFrame:
+             grid: Grid, k: int, eps: float, radius_m: float | None, level_rows: dict) -> DataFrame:
     """Surviving finest cells per query: query key, ci, cj."""
     cell_cols = ["ci", "cj", "c_lat", "c_lon", "c_r", "c_w"]
+
+    def small(level: int) -> bool:
+        return level_rows.get(level, 0) <= grid.broadcast_rows
+
     level0 = cells.where(F.col("level") == 0).select(*group_cols, *cell_cols)
-    cand = _salted(queries, level0, list(group_cols), grid.salt(0))
+    cand = _salted(queries, level0, list(group_cols), grid.salt(0), small(0))
     cand = _prune(cand, query_key, k, eps, grid.slack_m, radius_m)
     for level in range(1, grid.levels):
         children = (cells.where(F.col("level") == level)
@@ -133,7 +145,7 @@ def _descend(queries: DataFrame, cells: DataFrame, group_cols: list[str], query_
                     .withColumn("_pi", F.expr(f"shiftright(ci, {grid.fanout_bits})"))
                     .withColumn("_pj", F.expr(f"shiftright(cj, {grid.fanout_bits})")))
         parents = cand.select(*query_key, F.col("ci").alias("_pi"), F.col("cj").alias("_pj"))
-        cand = _salted(parents, children, list(group_cols) + ["_pi", "_pj"], grid.salt(level))
+        cand = _salted(parents, children, list(group_cols) + ["_pi", "_pj"], grid.salt(level), small(level))
         cand = cand.drop("_pi", "_pj")
         cand = _prune(cand, query_key, k, eps, grid.slack_m, radius_m)
     return cand.select(*query_key, "ci", "cj")
@@ -153,10 +165,20 @@ def _prepare(queries: DataFrame, points: DataFrame, group_cols, q_lat, q_lon, p_
     return q, p
 
 
-def _measure(kept: DataFrame, points: DataFrame, group_cols, query_key, grid: Grid) -> DataFrame:
-    pts = (points.withColumn("ci", _finest_index(F.col(_P_LAT), grid))
-           .withColumn("cj", _finest_index(F.col(_P_LON), grid)))
-    pairs = _salted(kept, pts, list(group_cols) + ["ci", "cj"], grid.salt(grid.levels))
+def _stage(points: DataFrame, group_cols: list[str], grid: Grid):
+    """Writes the points and their cell summaries once (both are read by several joins)
+    and counts their rows, which decides the broadcasts."""
+    folder = new_run_dir(points.sparkSession, "grid")
+    pts = written(points.withColumn("ci", _finest_index(F.col(_P_LAT), grid))
+                  .withColumn("cj", _finest_index(F.col(_P_LON), grid)), folder, "points")
+    cells = written(build_cells(pts.drop("ci", "cj"), group_cols, grid), folder, "cells")
+    level_rows = {r["level"]: r["n"] for r in cells.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return pts, cells, level_rows, pts.count()
+
+
+def _measure(kept: DataFrame, pts: DataFrame, group_cols, grid: Grid, point_rows: int) -> DataFrame:
+    pairs = _salted(kept, pts, list(group_cols) + ["ci", "cj"], grid.salt(grid.levels),
+                    point_rows <= grid.broadcast_rows)
     return pairs.withColumn("distance_m", haversine_m(_Q_LAT, _Q_LON, _P_LAT, _P_LON)).drop("ci", "cj")
 
 
@@ -184,9 +206,9 @@ def nearest_points(queries: DataFrame, points: DataFrame, group_cols: list[str],
     q, p = _prepare(queries, points, group_cols, q_lat, q_lon, p_lat, p_lon, p_weight,
                     list(point_payload), list(query_payload))
     query_key = group_cols + [_Q_LAT, _Q_LON] + list(query_payload)
-    cells = build_cells(p, group_cols, grid)
-    kept = _descend(q, cells, group_cols, query_key, grid, k, eps, None)
-    pairs = _measure(kept, p, group_cols, query_key, grid)
+    pts, cells, level_rows, point_rows = _stage(p, group_cols, grid)
+    kept = _descend(q, cells, group_cols, query_key, grid, k, eps, None, level_rows)
+    pairs = _measure(kept, pts, group_cols, grid, point_rows)
     if k == 1:
         best = F.min("distance_m").over(_query_window(query_key))
         ranked = (pairs.withColumn("_best", best)
@@ -212,8 +234,8 @@ def points_within(queries: DataFrame, points: DataFrame, group_cols: list[str],
     q, p = _prepare(queries, points, group_cols, q_lat, q_lon, p_lat, p_lon, p_weight,
                     list(point_payload), list(query_payload))
     query_key = group_cols + [_Q_LAT, _Q_LON] + list(query_payload)
-    cells = build_cells(p, group_cols, grid)
-    kept = _descend(q, cells, group_cols, query_key, grid, 1, 0.0, radius_m)
-    pairs = _measure(kept, p, group_cols, query_key, grid)
+    pts, cells, level_rows, point_rows = _stage(p, group_cols, grid)
+    kept = _descend(q, cells, group_cols, query_key, grid, 1, 0.0, radius_m, level_rows)
+    pairs = _measure(kept, pts, group_cols, grid, point_rows)
     within = pairs.where(F.col("distance_m") <= F.lit(radius_m))
     return _rename_out(within, q_lat, q_lon, p_lat, p_lon, p_weight)

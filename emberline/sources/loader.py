@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 
 from emberline.schemas import (FIRE_COLUMNS, FIRE_EVENTS, FIRE_SORT_KEYS, FIRE_TRUCKS, TRUCK_COLUMNS,
                                TRUCK_DEFAULTS, TRUCK_SORT_KEYS)
+from emberline.session import new_run_dir, written
 from emberline.sources import delimited, publish
 from emberline.sources.keys import number_rows
 
 
+def _staged(parsed: DataFrame, purpose: str) -> DataFrame:
+    """Parsed lines written once as a typed staging table; rejection, numbering and the
+    final write all read it instead of parsing the text again."""
+    return written(parsed.drop("line"), new_run_dir(parsed.sparkSession, purpose), "parsed")
+
+
 def with_defaults(df: DataFrame, defaults: dict) -> DataFrame:
     """Adds each defaulted column the load did not supply; supplied columns keep their NULLs."""
     missing = {name: F.lit(value) for name, value in defaults.items() if name not in df.columns}
@@ -25,7 +32,7 @@ def with_defaults(df: DataFrame, defaults: dict) -> DataFrame:
 
 def fire_rows(lines: DataFrame, start: int = 1) -> tuple[DataFrame, DataFrame]:
     """Typed reading rows of the clean files and the rejected files with their bad-line counts."""
-    parsed = delimited.parse_fire_lines(lines)
+    parsed = _staged(delimited.parse_fire_lines(lines), "staging_fire_lines")
     keyed = number_rows(delimited.clean_file_rows(parsed), "fire_location_id", start)
     rows = keyed.select(*[F.col(f.name).cast(f.dataType) for f in FIRE_EVENTS.fields])
     return rows, delimited.rejected_files(parsed)
@@ -33,7 +40,7 @@ def fire_rows(lines: DataFrame, start: int = 1) -> tuple[DataFrame, DataFrame]:
 
 def truck_rows(lines: DataFrame, start: int = 1) -> tuple[DataFrame, DataFrame]:
     """Typed truck report rows (valid defaulted to true) and the rejected files."""
-    parsed = delimited.parse_truck_lines(lines)
+    parsed = _staged(delimited.parse_truck_lines(lines), "staging_truck_lines")
     keyed = number_rows(delimited.clean_file_rows(parsed), "fire_truck_id", start)
     present = keyed.select("fire_truck_id", *[c for c in TRUCK_COLUMNS if c in keyed.columns and c != "fire_truck_id"])
     filled = with_defaults(present, TRUCK_DEFAULTS)

@@ -50,3 +50,17 @@ def test_forecast_follows_a_linear_trend(spark):
     assert out.readings == 6 and abs(out.slope_per_hour - 10.0) < 1e-9
     assert abs(out.forecast_temperature - 360.0) < 1e-6
     assert out.forecast_time == T0 + dt.timedelta(hours=6)
+
+
+def test_trust_scores_learn_a_real_signal(spark):
+    from emberline.operators import trust
+    # Made-up reports: the invalid ones sit at (0, 0) or carry no name; valid ones are clean.
+    rows = []
+    for i in range(1, 401):
+        bad = i % 4 == 0
+        lat, lon = (0.0, 0.0) if bad and i % 8 == 0 else (39.7 + i * 1e-4, -121.7)
+        name = None if bad and i % 8 == 4 else f"Engine {i}"
+        rows.append((i, 1, lat, lon, not bad, 3000, 2000, name))
+    f = fires(spark, [(1, 1, 39.7, -121.7, 1)])
+    scored = trust.score_reports(trucks(spark, rows), f, test_percent=30)
+    assert trust.held_out_auc(scored) > 0.9
