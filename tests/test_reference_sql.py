@@ -45,10 +45,10 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql):
-    folder = data_dir("sf0.01")
+def test_matches_reference_sql(spark, job, sql, scale):
+    """``odd`` holds NULLs, repeated rows and repeated keys in every table."""
+    folder = data_dir(scale)
     got = job(spark, folder).toPandas()
-    expected = duckdb_result(folder, sql)
-    expected.columns = got.columns if len(expected.columns) == len(got.columns) else expected.columns
-    assert_same_rows(got, expected)
+    assert_same_rows(got, duckdb_result(folder, sql))
