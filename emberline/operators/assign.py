@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.functions.compass import SAFE_DIAGONAL_DEG
 from emberline.functions.geo import haversine_m, is_real
 from emberline.operators import spatial
 from emberline.operators.fires import safe_zones, with_safe_points
 from emberline.operators.skew import hot_key_salts, salted_equi_join
+from emberline.sources.tables import register_views
 
 ASSIGNMENT_COLUMNS = ["event_id", "fire_truck_id", "litres_of_water", "litres_of_fuel", "fire_truck_name",
                       "latitude", "longitude", "distance_in_meters_to_safe_zone", "suggested_latitude",
@@ -271,3 +273,49 @@ def unsafe_safe_points(fires: DataFrame, radius_m: float = 50.0,
                          F.col("fire_latitude").alias("own_lat"), F.col("fire_longitude").alias("own_lon"))
     return (keyed.join(per_q, ["event_id", "suggested_latitude", "suggested_longitude", "own_lat", "own_lon"])
             .select("fire_location_id", "event_id", "readings_near", "nearest_other_m"))
+
+
+NEAREST_SAFE_ZONE_SPARK_SQL = """
+WITH fire_events_safe_zone AS (
+  SELECT *,
+    CASE WHEN isnan(fire_latitude) THEN NULL ELSE fire_latitude END
+      + CASE wind_direction WHEN 1 THEN -45e-5 WHEN 2 THEN -{h} WHEN 3 THEN 0D WHEN 4 THEN {h}
+          WHEN 5 THEN 45e-5 WHEN 6 THEN {h} WHEN 7 THEN 0D WHEN 8 THEN -{h} END AS suggested_latitude,
+    CASE WHEN isnan(fire_longitude) THEN NULL ELSE fire_longitude END
+      + CASE wind_direction WHEN 1 THEN 0D WHEN 2 THEN -{h} WHEN 3 THEN -45e-5 WHEN 4 THEN -{h}
+          WHEN 5 THEN 0D WHEN 6 THEN {h} WHEN 7 THEN 45e-5 WHEN 8 THEN {h} END AS suggested_longitude
+  FROM fire_events),
+fire_truck_distance_from_safe_zone AS (
+  SELECT t.event_id, t.fire_truck_id, t.litres_of_water, t.litres_of_fuel, t.fire_truck_name, t.latitude,
+         t.longitude, z.suggested_latitude, z.suggested_longitude,
+         {distance} AS distance_in_meters_to_safe_zone
+  FROM fire_trucks_location t JOIN fire_events_safe_zone z ON t.event_id = z.event_id
+  WHERE t.valid),
+all_fire_trucks AS (
+  SELECT fire_truck_id, event_id, min(distance_in_meters_to_safe_zone) AS distance_in_meters_to_safe_zone
+  FROM fire_truck_distance_from_safe_zone GROUP BY 1, 2)
+SELECT d.event_id, d.fire_truck_id, d.litres_of_water, d.litres_of_fuel, d.fire_truck_name, d.latitude,
+       d.longitude, d.distance_in_meters_to_safe_zone, d.suggested_latitude, d.suggested_longitude
+FROM all_fire_trucks a, fire_truck_distance_from_safe_zone d
+WHERE a.fire_truck_id = d.fire_truck_id AND a.event_id = d.event_id
+  AND a.distance_in_meters_to_safe_zone = d.distance_in_meters_to_safe_zone
+ORDER BY 1, 2, 8
+"""
+
+
+def nearest_safe_zone_sql(spark, trucks: DataFrame, fires: DataFrame) -> DataFrame:
+    """The assignment written as SQL over registered views: safe points, all pairs of an
+    incident, the least distance per truck and the join back on it (ties kept).
+
+    This is the direct, all-pairs form, for small scenes and for checking;
+    ``nearest_safe_zone`` gives the same rows through the pruned search.
+    """
+    register_views(fires, trucks)
+    h = repr(SAFE_DIAGONAL_DEG) + "D"
+    lat1, lon1 = "CASE WHEN isnan(t.latitude) THEN NULL ELSE t.latitude END", \
+        "CASE WHEN isnan(t.longitude) THEN NULL ELSE t.longitude END"
+    a = (f"(sin(radians(z.suggested_latitude - {lat1}) / 2) * sin(radians(z.suggested_latitude - {lat1}) / 2) "
+         f"+ cos(radians({lat1})) * cos(radians(z.suggested_latitude)) "
+         f"* sin(radians(z.suggested_longitude - {lon1}) / 2) * sin(radians(z.suggested_longitude - {lon1}) / 2))")
+    distance = f"2D * 6371000D * asin(sqrt(CASE WHEN {a} > 1 THEN 1D ELSE {a} END))"
+    return spark.sql(NEAREST_SAFE_ZONE_SPARK_SQL.format(h=h, distance=distance))

@@ -33,6 +33,10 @@ def nearest_safe_zone(spark: SparkSession, root: str) -> DataFrame:
     return assign.nearest_safe_zone(*_inputs(spark, root))
 
 
+def nearest_safe_zone_sql(spark: SparkSession, root: str) -> DataFrame:
+    return assign.nearest_safe_zone_sql(spark, *_inputs(spark, root))
+
+
 def movement_advisories(spark: SparkSession, root: str) -> DataFrame:
     return assign.movement_advisories(assign.nearest_safe_zone(*_inputs(spark, root)))
 

@@ -82,3 +82,17 @@ def test_incremental_load_is_exactly_once(spark):
     assert sorted(r.fire_location_id for r in table) == [1, 2, 3, 4]
     log = incremental.commit_log(spark, root)
     assert log.where("status = 'rejected'").select("file_path").distinct().count() == 1
+
+
+def test_csv_files_load_in_path_then_line_order(spark):
+    from emberline.sources.files import load_csv, read_delivered_lines
+    folder = tempfile.mkdtemp(prefix="emberline-csv-")
+    for name, lines in {"b.csv": GOOD_B, "a.csv": GOOD_A, "c.csv": BAD}.items():
+        with open(os.path.join(folder, name), "w") as out:
+            out.write("\n".join(lines) + "\n")
+    numbered = {(os.path.basename(r.file_path), r.line_number): r.line for r in read_delivered_lines(spark, folder).collect()}
+    assert numbered[("a.csv", 3)] == "\\." and numbered[("c.csv", 1)] == BAD[0]
+    rows, rejected = load_csv(spark, folder, "readings")
+    got = sorted(rows.collect(), key=lambda r: r.fire_location_id)
+    assert [r.event_id for r in got] == [1, 1, 2]
+    assert [os.path.basename(r.file_path) for r in rejected.collect()] == ["c.csv"]

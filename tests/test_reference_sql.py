@@ -10,6 +10,7 @@ CASES = [
     (assignment.safe_zones, assignment.SAFE_ZONES_SQL),
     (assignment.min_distance, assignment.MIN_DISTANCE_SQL),
     (assignment.nearest_safe_zone, assignment.NEAREST_SAFE_ZONE_SQL),
+    (assignment.nearest_safe_zone_sql, assignment.NEAREST_SAFE_ZONE_SQL),
     (assignment.movement_advisories, assignment.MOVEMENT_ADVISORIES_SQL),
     (assignment.distance_band_counts, assignment.DISTANCE_BAND_COUNTS_SQL),
     (assignment.k_nearest_safe_zones, assignment.K_NEAREST_SAFE_ZONES_SQL),
