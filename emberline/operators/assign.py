@@ -204,38 +204,96 @@ def nearest_truck_per_safe_zone(trucks: DataFrame, fires: DataFrame,
                        F.col("distance_m").alias("distance_in_meters_to_safe_zone"))
 
 
-def _epoch_seconds(col: str):
-    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {col})")
+def _epoch_micros(col: str):
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {col})")
 
 
-def nearest_safe_zone_as_of(trucks: DataFrame, fires: DataFrame, window_minutes: int = 60) -> DataFrame:
+def _window_blocks(lo: str, hi: str, levels: int):
+    """Aligned runs of 2**j units that tile the units lo..hi (a dyadic cover).
+
+    A block is used when it lies inside [lo, hi] and its parent does not; at most
+    two blocks per level qualify, so a window is covered by O(log) blocks.
+    """
+    def first(j):
+        return f"(-shiftright(-{lo}, {j}))"
+
+    def last(j):
+        return f"(shiftright({hi} + 1, {j}) - 1)"
+
+    items = []
+    for j in range(levels):
+        for k in (f"{first(j)}", f"{first(j)} + 1", f"{last(j)} - 1", f"{last(j)}"):
+            inside = f"({k}) >= {first(j)} AND ({k}) <= {last(j)}"
+            parent = f"shiftright({k}, 1)"
+            parent_inside = (f"({parent}) >= {first(j + 1)} AND ({parent}) <= {last(j + 1)}"
+                             if j + 1 < levels else "false")
+            items.append(f"IF(({inside}) AND NOT ({parent_inside}), named_struct('lvl', {j}, 'blk', {k}), NULL)")
+    return F.expr(f"array_distinct(filter(array({', '.join(items)}), x -> x IS NOT NULL))")
+
+
+def nearest_safe_zone_as_of(trucks: DataFrame, fires: DataFrame, window_minutes: int = 60,
+                            edge_block_s: int = 256, grid: spatial.Grid = spatial.DEFAULT_GRID) -> DataFrame:
     """Nearest safe point per valid report among readings of the ``window_minutes`` before it.
 
-    Readings are keyed by (incident, window-sized time bucket) and each report
-    looks at its own bucket and the one before, so only readings close in time
-    are ever paired; the exact window is then applied to each pair.
+    A report at time t may use readings with t - window <= time <= t. Time is
+    cut into blocks of ``edge_block_s`` seconds (a power of two). The blocks
+    holding the two ends of the window are checked pair by pair with the exact
+    time bounds. The blocks strictly between them are tiled by aligned runs of
+    1, 2, 4, ... blocks, readings are indexed per (incident, run) at every run
+    length, and the exact pruned search runs per run, so no report is paired
+    with all the readings of its hour. The least distance over all pieces of a
+    report wins, ties kept.
     """
+    if edge_block_s <= 0 or edge_block_s & (edge_block_s - 1):
+        raise ValueError("edge_block_s must be a power of two")
     width_s = window_minutes * 60
+    shift = edge_block_s.bit_length() - 1
+    levels = max(1, (width_s // edge_block_s + 1).bit_length())
+    micros = "_us"
     zones = (_placed(with_safe_points(fires), "suggested_latitude", "suggested_longitude")
              .where(F.col("event_time").isNotNull())
-             .select("event_id", F.col("event_time").alias("reading_time"), "suggested_latitude",
-                     "suggested_longitude",
-                     F.floor(_epoch_seconds("event_time") / F.lit(width_s)).alias("_bucket")))
-    reports = (valid_trucks(trucks).where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull())
-               .select("event_id", "fire_truck_id", "litres_of_water", "litres_of_fuel", "fire_truck_name",
-                       "latitude", "longitude", "event_time",
-                       F.floor(_epoch_seconds("event_time") / F.lit(width_s)).alias("_b0")))
-    reports = reports.withColumn("_bucket", F.explode(F.array(F.col("_b0") - 1, F.col("_b0")))).drop("_b0")
-    pairs = reports.join(zones, ["event_id", "_bucket"], "inner")
-    pairs = pairs.where((F.col("reading_time") >= F.col("event_time") - F.expr(f"INTERVAL {window_minutes} MINUTES"))
-                        & (F.col("reading_time") <= F.col("event_time")))
-    pairs = pairs.withColumn("distance_in_meters_to_safe_zone",
-                             haversine_m("latitude", "longitude", "suggested_latitude", "suggested_longitude"))
-    pairs = pairs.where(F.col("distance_in_meters_to_safe_zone").isNotNull())
-    best = F.min("distance_in_meters_to_safe_zone").over(Window.partitionBy("fire_truck_id"))
-    return (pairs.withColumn("_best", best)
-            .where(F.col("distance_in_meters_to_safe_zone") == F.col("_best"))
-            .select(*ASSIGNMENT_COLUMNS))
+             .select("event_id", "suggested_latitude", "suggested_longitude",
+                     _epoch_micros("event_time").alias(micros))
+             .withColumn("_unit", F.expr(f"shiftright(floor({micros} / 1000000), {shift})")))
+    reports = (valid_trucks(trucks).where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull()
+                                          & is_real("latitude") & is_real("longitude"))
+               .select("event_id", "fire_truck_id", "latitude", "longitude", _epoch_micros("event_time").alias(micros))
+               .withColumn("_from", F.col(micros) - F.lit(width_s * 1_000_000))
+               .withColumn("_first", F.expr(f"shiftright(floor(_from / 1000000), {shift})"))
+               .withColumn("_last", F.expr(f"shiftright(floor({micros} / 1000000), {shift})")))
+    # Runs of whole blocks strictly between the two end blocks, searched with the spatial index.
+    runs = (reports.select("event_id", "fire_truck_id", "latitude", "longitude",
+                           F.explode(_window_blocks("(_first + 1)", "(_last - 1)", levels)).alias("_b"))
+            .select("event_id", "fire_truck_id", "latitude", "longitude",
+                    F.col("_b.lvl").alias("_lvl"), F.col("_b.blk").cast("long").alias("_blk")))
+    indexed = (zones.withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+               .withColumn("_blk", F.expr("shiftright(_unit, _lvl)"))
+               .groupBy("event_id", "_lvl", "_blk", "suggested_latitude", "suggested_longitude")
+               .agg(F.count(F.lit(1)).alias("readings")))
+    group = ["event_id", "_lvl", "_blk"]
+    best = spatial.nearest_points(runs.select(*group, "latitude", "longitude").distinct(), indexed, group,
+                                  "latitude", "longitude", "suggested_latitude", "suggested_longitude", "readings",
+                                  grid=grid)
+    from_runs = runs.join(best.select(*group, "latitude", "longitude", "suggested_latitude",
+                                      "suggested_longitude", "readings", "distance_m"),
+                          [*group, "latitude", "longitude"]).drop("_lvl", "_blk")
+    # The two end blocks, only partly inside the window: every pair, with the exact bounds.
+    ends = reports.select("event_id", "fire_truck_id", "latitude", "longitude", micros, "_from",
+                          F.explode(F.array_distinct(F.array("_first", "_last"))).alias("_unit"))
+    end_pairs = (ends.join(zones.withColumnRenamed(micros, "_r_us"), ["event_id", "_unit"])
+                 .where((F.col("_r_us") >= F.col("_from")) & (F.col("_r_us") <= F.col(micros)))
+                 .select("event_id", "fire_truck_id", "latitude", "longitude", "suggested_latitude",
+                         "suggested_longitude", F.lit(1).cast("long").alias("readings"),
+                         haversine_m("latitude", "longitude", "suggested_latitude", "suggested_longitude")
+                         .alias("distance_m")))
+    pieces = from_runs.unionByName(end_pairs)
+    least = F.min("distance_m").over(Window.partitionBy("fire_truck_id"))
+    winners = pieces.withColumn("_best", least).where(F.col("distance_m") == F.col("_best"))
+    payload = valid_trucks(trucks).select("fire_truck_id", "litres_of_water", "litres_of_fuel", "fire_truck_name")
+    rows = (winners.join(payload, "fire_truck_id")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("readings")))))
+    return rows.select(*[F.col("distance_m").alias(c) if c == "distance_in_meters_to_safe_zone" else F.col(c)
+                         for c in ASSIGNMENT_COLUMNS])
 
 
 def trucks_near_fire(trucks: DataFrame, fires: DataFrame, radius_m: float = 500.0,

@@ -110,3 +110,21 @@ def test_pruned_search_equals_full_search(spark, seed):
         ds = by_q[q]
         assert all(d == pytest.approx(best, rel=1e-9, abs=1e-6) for d, _ in ds)
         assert sorted(p for _, p in ds) == winners
+
+
+def test_as_of_window_edges_to_the_microsecond(spark):
+    t = T0 + dt.timedelta(hours=1, microseconds=500_000)
+    def at(delta_us):
+        return t + dt.timedelta(microseconds=delta_us)
+    hour = 3_600_000_000
+    # Made-up readings: code 1 puts each safe point 0.00045 degrees south of the reading.
+    f = [(1, 1, 0.00055, 0.0, 1, at(-hour - 100_000)),   # just before the window: ignored although nearest
+         (2, 1, 0.00065, 0.0, 1, at(-hour + 100_000)),   # just inside the start
+         (3, 1, 0.00145, 0.0, 1, at(0)),                 # exactly at the report time: inside
+         (4, 1, 0.00046, 0.0, 1, at(200_000)),           # after the report: ignored
+         (5, 1, 0.00245, 0.0, 1, at(-hour // 2))]        # in the middle of the window
+    rows = assign.nearest_safe_zone_as_of(trucks(spark, [(1, 1, 0.0, 0.0, True, 1, 1, "x", t)]), fires(spark, f)).collect()
+    assert len(rows) == 1 and rows[0].suggested_latitude == pytest.approx(0.0002)
+    f2 = [r for r in f if r[0] != 2]
+    rows = assign.nearest_safe_zone_as_of(trucks(spark, [(1, 1, 0.0, 0.0, True, 1, 1, "x", t)]), fires(spark, f2)).collect()
+    assert len(rows) == 1 and rows[0].suggested_latitude == pytest.approx(0.001)
