@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.compass import wind_bearing, wind_label
 from emberline.functions.geo import is_real
+from emberline.operators.series import with_neighbours
 
 SENSOR_KEY = ["event_id", "fire_latitude", "fire_longitude"]
 
@@ -21,10 +22,6 @@ def sensor_readings(fires: DataFrame) -> DataFrame:
                        & is_real("fire_latitude") & is_real("fire_longitude"))
 
 
-def _in_order() -> Window:
-    return Window.partitionBy(*SENSOR_KEY).orderBy("event_time", "fire_location_id")
-
-
 def latest_sensor_reading(fires: DataFrame) -> DataFrame:
     """Latest reading of each sensor (time, then key, decide) and its reading count."""
     latest = F.max(F.struct("event_time", "fire_location_id", "wind_direction", "wind_speed_m_per_sec",
@@ -35,39 +32,36 @@ def latest_sensor_reading(fires: DataFrame) -> DataFrame:
                     "_r.wind_speed_m_per_sec", "_r.sensor_temp_degrees_celsius", "readings"))
 
 
-def sensor_temperature_change(fires: DataFrame) -> DataFrame:
+def sensor_temperature_change(fires: DataFrame, block_seconds: int = 3600) -> DataFrame:
     """Temperature change and time gap since the same sensor's previous reading."""
-    w = _in_order()
-    prev = sensor_readings(fires).select(
-        "fire_location_id", "event_id", "event_time", "sensor_temp_degrees_celsius",
-        F.lag("fire_location_id").over(w).alias("previous_id"),
-        F.lag("event_time").over(w).alias("_prev_time"),
-        F.lag("sensor_temp_degrees_celsius").over(w).alias("_prev_temp"))
+    prev = with_neighbours(sensor_readings(fires), SENSOR_KEY, "event_time", "fire_location_id",
+                           ["sensor_temp_degrees_celsius"], block_seconds, following=False)
     return prev.select(
-        "fire_location_id", "event_id", "previous_id",
-        _seconds_between("_prev_time", "event_time").alias("seconds_since_previous"),
-        (F.col("sensor_temp_degrees_celsius") - F.col("_prev_temp")).alias("temperature_change"))
+        "fire_location_id", "event_id", F.col("previous.fire_location_id").alias("previous_id"),
+        _seconds_between("previous.event_time", "event_time").alias("seconds_since_previous"),
+        (F.col("sensor_temp_degrees_celsius") - F.col("previous.sensor_temp_degrees_celsius"))
+        .alias("temperature_change"))
 
 
-def sensor_outages(fires: DataFrame, gap_minutes: int = 60) -> DataFrame:
+def sensor_outages(fires: DataFrame, gap_minutes: int = 60, block_seconds: int = 3600) -> DataFrame:
     """Consecutive readings of a sensor more than ``gap_minutes`` apart."""
-    w = _in_order()
-    pairs = sensor_readings(fires).select(
+    pairs = with_neighbours(sensor_readings(fires), SENSOR_KEY, "event_time", "fire_location_id", [],
+                            block_seconds, previous=False).select(
         *SENSOR_KEY, F.col("event_time").alias("gap_start"), F.col("fire_location_id").alias("before_id"),
-        F.lead("event_time").over(w).alias("gap_end"), F.lead("fire_location_id").over(w).alias("after_id"))
+        F.col("following.event_time").alias("gap_end"), F.col("following.fire_location_id").alias("after_id"))
     return (pairs.where(F.col("gap_end") > F.col("gap_start") + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
             .select(*SENSOR_KEY, "gap_start", "gap_end", "before_id", "after_id"))
 
 
-def wind_shift_alerts(fires: DataFrame, within_minutes: int = 60, min_turn_deg: int = 90) -> DataFrame:
+def wind_shift_alerts(fires: DataFrame, within_minutes: int = 60, min_turn_deg: int = 90,
+                      block_seconds: int = 3600) -> DataFrame:
     """Consecutive known-wind readings of a sensor that turn by ``min_turn_deg`` or more within the window."""
     known = sensor_readings(fires).where(F.col("wind_direction").between(1, 8))
-    w = _in_order()
-    pairs = known.select(
+    pairs = with_neighbours(known, SENSOR_KEY, "event_time", "fire_location_id", ["wind_direction"],
+                            block_seconds, previous=False).select(
         "event_id", F.col("fire_location_id").alias("before_id"), F.col("event_time").alias("_t0"),
-        F.col("wind_direction").alias("_c0"),
-        F.lead("fire_location_id").over(w).alias("after_id"), F.lead("event_time").over(w).alias("after_time"),
-        F.lead("wind_direction").over(w).alias("_c1"))
+        F.col("wind_direction").alias("_c0"), F.col("following.fire_location_id").alias("after_id"),
+        F.col("following.event_time").alias("after_time"), F.col("following.wind_direction").alias("_c1"))
     diff = F.abs(wind_bearing("_c1") - wind_bearing("_c0"))
     turn = F.least(diff, F.lit(360) - diff).cast("long")
     return (pairs.where(F.col("after_id").isNotNull()

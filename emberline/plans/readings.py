@@ -137,6 +137,16 @@ r AS (SELECT event_id, fire_latitude, fire_longitude, event_time AS gap_start, l
       WINDOW w AS (PARTITION BY event_id, fire_latitude, fire_longitude ORDER BY event_time, fire_location_id))
 SELECT * FROM r WHERE gap_end > gap_start + INTERVAL 60 MINUTE"""
 
+WIND_SHIFT_ALERTS_SQL = f"""WITH s AS ({_SENSOR_ROWS} AND wind_direction BETWEEN 1 AND 8),
+r AS (SELECT event_id, fire_location_id AS before_id, event_time AS t0, wind_direction AS c0,
+             lead(fire_location_id) OVER w AS after_id, lead(event_time) OVER w AS after_time,
+             lead(wind_direction) OVER w AS c1 FROM s
+      WINDOW w AS (PARTITION BY event_id, fire_latitude, fire_longitude ORDER BY event_time, fire_location_id)),
+d AS (SELECT *, least(abs(c1 - c0) * 45, 360 - abs(c1 - c0) * 45) AS turn FROM r
+      WHERE after_time <= t0 + INTERVAL 60 MINUTE)
+SELECT event_id, before_id, after_id, after_time, {_LABEL.replace('wind_direction', 'c0')} AS from_label,
+       {_LABEL.replace('wind_direction', 'c1')} AS to_label, turn::BIGINT AS turn_deg FROM d WHERE turn >= 90"""
+
 LATE_READING_REPORT_SQL = """WITH s AS (SELECT * FROM fire_events WHERE event_id IS NOT NULL AND event_time IS NOT NULL),
 r AS (SELECT fire_location_id, event_id, event_time,
              max(event_time) OVER (PARTITION BY event_id ORDER BY fire_location_id

@@ -29,12 +29,14 @@ CASES = [
     (readings.latest_sensor_reading, readings.LATEST_SENSOR_READING_SQL),
     (readings.sensor_temperature_change, readings.SENSOR_TEMPERATURE_CHANGE_SQL),
     (readings.sensor_outages, readings.SENSOR_OUTAGES_SQL),
+    (readings.wind_shift_alerts, readings.WIND_SHIFT_ALERTS_SQL),
     (readings.late_reading_report, readings.LATE_READING_REPORT_SQL),
     (fleet.list_trucks, fleet.LIST_TRUCKS_SQL),
     (fleet.resource_levels, fleet.RESOURCE_LEVELS_SQL),
     (fleet.latest_truck_report, fleet.LATEST_TRUCK_REPORT_SQL),
     (fleet.low_supply_trucks, fleet.LOW_SUPPLY_TRUCKS_SQL),
     (fleet.supply_by_incident, fleet.SUPPLY_BY_INCIDENT_SQL),
+    (fleet.vehicle_travel_distance, fleet.VEHICLE_TRAVEL_DISTANCE_SQL),
     (quality.duplicate_readings, quality.DUPLICATE_READINGS_SQL),
     (quality.duplicate_truck_reports, quality.DUPLICATE_TRUCK_REPORTS_SQL),
     (quality.clean_readings, quality.CLEAN_READINGS_SQL),
