@@ -55,13 +55,28 @@ def truck_positions(trucks: DataFrame) -> DataFrame:
 def _nearest_zone_positions(trucks: DataFrame, fires: DataFrame, k: int = 1, eps: float = 0.0,
                             grid: spatial.Grid = spatial.DEFAULT_GRID) -> DataFrame:
     """For each distinct truck position, its nearest distinct safe points."""
+    return nearest_of_positions(truck_positions(trucks), safe_point_counts(fires), k=k, eps=eps, grid=grid)
+
+
+def nearest_of_positions(positions: DataFrame, points: DataFrame, k: int = 1, eps: float = 0.0,
+                         grid: spatial.Grid = spatial.DEFAULT_GRID) -> DataFrame:
+    """Nearest ``safe_point_counts`` rows of each distinct (event_id, latitude, longitude) position."""
     return spatial.nearest_points(
-        truck_positions(trucks).select("event_id", "latitude", "longitude"),
-        safe_point_counts(fires), ["event_id"],
+        positions.select("event_id", "latitude", "longitude"), points, ["event_id"],
         "latitude", "longitude", "suggested_latitude", "suggested_longitude", "readings",
         k=k, eps=eps, grid=grid, point_payload=("first_id",))
 
 
+def reports_with_nearest(trucks: DataFrame, best: DataFrame) -> DataFrame:
+    """Valid reports joined to the nearest safe points of their position, one row per reading giving each."""
+    reports = valid_trucks(trucks).select("event_id", "fire_truck_id", "litres_of_water", "litres_of_fuel",
+                                          "fire_truck_name", "latitude", "longitude")
+    joined = reports.join(best, ["event_id", "latitude", "longitude"], "inner")
+    expanded = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("readings"))))
+    return expanded.select(*[F.col("distance_m").alias(c) if c == "distance_in_meters_to_safe_zone" else F.col(c)
+                             for c in ASSIGNMENT_COLUMNS])
+
+
 def nearest_safe_zone(trucks: DataFrame, fires: DataFrame,
                       grid: spatial.Grid = spatial.DEFAULT_GRID) -> DataFrame:
     """Nearest upwind safe point of every valid truck report, over all incidents.
@@ -69,13 +84,7 @@ def nearest_safe_zone(trucks: DataFrame, fires: DataFrame,
     Time is ignored and ties all survive: readings with the same safe point give
     identical rows. Reports without any measurable distance have no row.
     """
-    best = _nearest_zone_positions(trucks, fires, grid=grid)
-    reports = valid_trucks(trucks).select("event_id", "fire_truck_id", "litres_of_water", "litres_of_fuel",
-                                          "fire_truck_name", "latitude", "longitude")
-    joined = reports.join(best, ["event_id", "latitude", "longitude"], "inner")
-    expanded = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("readings"))))
-    return expanded.select(*[F.col("distance_m").alias(c) if c == "distance_in_meters_to_safe_zone" else F.col(c)
-                             for c in ASSIGNMENT_COLUMNS])
+    return reports_with_nearest(trucks, _nearest_zone_positions(trucks, fires, grid=grid))
 
 
 def movement_advisories(assignments: DataFrame, lo: float = ADVISORY_MIN_M, hi: float = ADVISORY_MAX_M) -> DataFrame:

@@ -48,9 +48,8 @@ def streaming_nearest_safe_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_move_orders(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "move_orders_stream")
-    jobs.nearest_safe_zone_stream(_readings(spark, root), _trucks(spark, root), f"{run}/state", f"{run}/checkpoint",
-                                  advisories_only=True)
-    return jobs.read_assignments(spark, f"{run}/state")
+    jobs.nearest_safe_zone_stream(_readings(spark, root), _trucks(spark, root), f"{run}/state", f"{run}/checkpoint")
+    return jobs.read_assignments(spark, f"{run}/state", advisories_only=True)
 
 
 STREAMING_HEAT_ALERTS_SQL = """SELECT min(fire_location_id) AS alert_id, event_id, event_time, fire_latitude,

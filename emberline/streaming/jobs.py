@@ -10,7 +10,7 @@ the latest batch that wrote it (merge on read).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -150,28 +150,65 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return read_latest(spark, output, ["alert_id"], ALERT_SCHEMA)
 
 
-ASSIGNMENT_SCHEMA = T.StructType([
-    T.StructField("event_id", T.LongType()), T.StructField("fire_truck_id", T.LongType()),
-    T.StructField("litres_of_water", T.LongType()), T.StructField("litres_of_fuel", T.LongType()),
-    T.StructField("fire_truck_name", T.StringType()), T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()), T.StructField("distance_in_meters_to_safe_zone", T.DoubleType()),
-    T.StructField("suggested_latitude", T.DoubleType()), T.StructField("suggested_longitude", T.DoubleType()),
+def _envelope(df: DataFrame, kind: str) -> DataFrame:
+    return df.select(F.lit(kind).alias("kind"), F.col("event_id"), F.to_json(F.struct(*df.columns)).alias("row"))
+
+
+POSITION_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()), T.StructField("suggested_latitude", T.DoubleType()),
+    T.StructField("suggested_longitude", T.DoubleType()), T.StructField("readings", T.LongType()),
+    T.StructField("first_id", T.LongType()), T.StructField("distance_m", T.DoubleType()),
 ])
+_POSITION = ["event_id", "latitude", "longitude"]
+_POINT = ["suggested_latitude", "suggested_longitude"]
 
 
-def _envelope(df: DataFrame, kind: str) -> DataFrame:
-    return df.select(F.lit(kind).alias("kind"), F.col("event_id"), F.to_json(F.struct(*df.columns)).alias("row"))
+def _log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Every batch folder under ``folder`` (none yet gives no rows), with the batch column."""
+    try:
+        return spark.read.schema(_with_batch(schema)).parquet(folder)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], _with_batch(schema))
+        raise
+
+
+def _latest_positions(log: DataFrame) -> DataFrame:
+    """Per truck position, the nearest-point rows of the latest batch that wrote it."""
+    latest = log.groupBy(*_POSITION).agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return log.join(latest, [*_POSITION, BATCH_COL], "left_semi").drop(BATCH_COL)
+
+
+def _merge_nearest(before: DataFrame, found: DataFrame) -> DataFrame:
+    """Positions whose nearest points change when ``found`` (a search over new safe points only)
+    meets ``before`` (their current rows): a strictly nearer point replaces them, an equally
+    near one joins them, and reading counts of the same point add up. Unchanged positions drop."""
+    both = before.withColumn("_new", F.lit(0)).unionByName(found.withColumn("_new", F.lit(1)))
+    at = Window.partitionBy(*_POSITION)
+    kept = (both.withColumn("_best", F.min("distance_m").over(at)).where(F.col("distance_m") == F.col("_best"))
+            .withColumn("_changed", F.max("_new").over(at)).where(F.col("_changed") == 1))
+    return kept.groupBy(*_POSITION, *_POINT, "distance_m").agg(
+        F.sum("readings").alias("readings"), F.min("first_id").alias("first_id"))
 
 
-def nearest_safe_zone_stream(readings: DataFrame, trucks: DataFrame, root: str, checkpoint: str,
-                             advisories_only: bool = False):
+def nearest_safe_zone_stream(readings: DataFrame, trucks: DataFrame, root: str, checkpoint: str):
     """Keeps the nearest safe point of every valid truck report current as both tables arrive.
 
-    Both streams run as one query, so batches are applied in order. Each batch
-    stores the rows it received, then recomputes the assignments of the
-    incidents it touched from everything received so far, and writes them with
-    a marker naming those incidents; readers take, per incident, the rows of the
-    latest batch that recomputed it, so superseded rows disappear.
+    Both streams run as one query, so batches are applied in order. The state is
+    kept per distinct truck position: its nearest safe points with their reading
+    counts, written as a log of changes. A batch
+      * stores the rows it received;
+      * searches the positions first seen in it against every safe point received
+        so far in their incidents;
+      * searches the positions seen before, in incidents that got new readings,
+        against the new safe points only, and merges that with their current rows;
+      * writes the rows of the positions that are new or changed.
+    Work per batch thus grows with the new rows and the positions of the incidents
+    they touch, not with everything received. Readers take each position's latest
+    rows and join them to every received report (``read_assignments``). The batch
+    only reads logs of earlier batches and replaces its own folders, so a replay
+    after a restart writes the same rows again.
     """
     both = _envelope(readings, "reading").unionByName(_envelope(trucks, "truck"))
 
@@ -181,32 +218,31 @@ def nearest_safe_zone_stream(readings: DataFrame, trucks: DataFrame, root: str,
         got_t = batch.where(F.col("kind") == "truck").select(F.from_json("row", FIRE_TRUCKS).alias("r")).select("r.*")
         _write_batch(got_r, f"{root}/received_readings", batch_id)
         _write_batch(got_t, f"{root}/received_trucks", batch_id)
-        touched = batch.where(F.col("event_id").isNotNull()).select("event_id").distinct()
-        _write_batch(touched, f"{root}/touched", batch_id)
-        upto = F.col(BATCH_COL) <= batch_id
-        all_r = spark.read.schema(_with_batch(FIRE_EVENTS)).parquet(
-            f"{root}/received_readings").where(upto).drop(BATCH_COL)
-        all_t = spark.read.schema(_with_batch(FIRE_TRUCKS)).parquet(
-            f"{root}/received_trucks").where(upto).drop(BATCH_COL)
-        scope = spark.read.parquet(f"{root}/touched/{BATCH_COL}={batch_id:012d}")
-        result = assign.nearest_safe_zone(all_t.join(scope, "event_id", "left_semi"),
-                                          all_r.join(scope, "event_id", "left_semi"))
-        if advisories_only:
-            result = assign.movement_advisories(result)
-        _write_batch(result, f"{root}/assignments", batch_id)
+        all_r = _log(spark, f"{root}/received_readings", FIRE_EVENTS)
+        all_t = _log(spark, f"{root}/received_trucks", FIRE_TRUCKS)
+        this = F.col(BATCH_COL) == batch_id
+        earlier = F.col(BATCH_COL) < batch_id
+        seen = assign.truck_positions(all_t.where(earlier).drop(BATCH_COL)).select(*_POSITION)
+        fresh = (assign.truck_positions(all_t.where(this).drop(BATCH_COL)).select(*_POSITION)
+                 .join(seen, _POSITION, "left_anti"))
+        upto_now = all_r.where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
+        first = assign.nearest_of_positions(
+            fresh, assign.safe_point_counts(upto_now.join(fresh.select("event_id").distinct(), "event_id", "left_semi")))
+        new_points = assign.safe_point_counts(all_r.where(this).drop(BATCH_COL))
+        again = seen.join(new_points.select("event_id").distinct(), "event_id", "left_semi")
+        found = assign.nearest_of_positions(again, new_points)
+        before = (_latest_positions(_log(spark, f"{root}/positions", POSITION_SCHEMA).where(earlier))
+                  .join(found.select(*_POSITION).distinct(), _POSITION, "left_semi"))
+        cols = [f.name for f in POSITION_SCHEMA.fields]
+        changed = _merge_nearest(before.select(*cols), found.select(*cols))
+        _write_batch(first.select(*cols).unionByName(changed.select(*cols)), f"{root}/positions", batch_id)
 
     return _run(both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
 
 
-def read_assignments(spark: SparkSession, root: str) -> DataFrame:
-    """Per incident, the assignment rows of the latest batch that recomputed it."""
-    try:
-        touched = spark.read.parquet(f"{root}/touched")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], ASSIGNMENT_SCHEMA)
-        raise
-    latest = touched.groupBy("event_id").agg(F.max(BATCH_COL).alias(BATCH_COL))
-    rows = spark.read.schema(_with_batch(ASSIGNMENT_SCHEMA)).parquet(f"{root}/assignments")
-    return rows.join(latest, ["event_id", BATCH_COL], "left_semi").select(
-        *[f.name for f in ASSIGNMENT_SCHEMA.fields])
+def read_assignments(spark: SparkSession, root: str, advisories_only: bool = False) -> DataFrame:
+    """The current nearest safe points of every received valid report; with ``advisories_only``
+    only those far enough to need a move order (``assign.movement_advisories``)."""
+    best = _latest_positions(_log(spark, f"{root}/positions", POSITION_SCHEMA))
+    result = assign.reports_with_nearest(_log(spark, f"{root}/received_trucks", FIRE_TRUCKS).drop(BATCH_COL), best)
+    return assign.movement_advisories(result) if advisories_only else result

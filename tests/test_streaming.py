@@ -69,3 +69,37 @@ def test_heat_alerts_once_per_distinct_reading(spark):
                 .agg(F.min("fire_location_id").alias("alert_id")))
     assert sorted(r[0] for r in raw.select("alert_id").collect()) == sorted(
         r[0] for r in expected.select("alert_id").collect())
+
+
+def test_nearest_safe_zone_updates_in_small_batches(spark):
+    from tests.builders import fires as make_fires, trucks as make_trucks
+    # Made-up rows in incident 1, with a truck at (0, 0); code 1 puts each safe point 0.00045 degrees south.
+    fires = make_fires(spark, [
+        (10, 1, 0.01045, 0.0, 1),      # far safe point, the only one at first
+        (11, 1, 0.00045, 0.003, 1),    # a nearer one arrives later
+        (12, 1, 0.00045, -0.003, 1),   # exactly as near: a tie in a later batch
+        (13, 1, 0.00045, 0.003, 1),    # the same safe point again: its count grows
+        (14, 1, 0.5, 0.0, 1),          # far away: changes nothing
+        (15, 2, 1.00045, 1.0, 1),      # incident 2 gets its first reading with its first truck
+    ])
+    trucks = make_trucks(spark, [
+        (1, 1, 0.0, 0.0), (2, 1, 0.01, 0.0001), (3, 1, 0.0, 0.0),
+        (4, 2, 1.001, 1.0), (5, 1, 0.0, 0.0, False)])
+    inbox, run = tempfile.mkdtemp(prefix="emberline-inbox-"), tempfile.mkdtemp(prefix="emberline-run-")
+    r = lambda: jobs.table_stream(spark, inbox, "fire_events", FIRE_EVENTS)
+    t = lambda: jobs.table_stream(spark, inbox, "fire_trucks_location", FIRE_TRUCKS)
+    _deliver(trucks, inbox, "fire_trucks_location", "fire_truck_id", 1, 2)
+    _deliver(fires, inbox, "fire_events", "fire_location_id", 10, 11)
+    jobs.nearest_safe_zone_stream(r(), t(), f"{run}/state", f"{run}/cp")
+    for (tl, th), (rl, rh) in [((2, 3), (11, 12)), ((3, 4), (12, 14)), ((4, 6), (14, 16))]:
+        _deliver(trucks, inbox, "fire_trucks_location", "fire_truck_id", tl, th)
+        _deliver(fires, inbox, "fire_events", "fire_location_id", rl, rh)
+    jobs.nearest_safe_zone_stream(r(), t(), f"{run}/state", f"{run}/cp")
+    want = assign.nearest_safe_zone(trucks, fires).toPandas()
+    assert len(want[want.fire_truck_id == 1]) == 3
+    assert_same_rows(jobs.read_assignments(spark, f"{run}/state").toPandas(), want)
+    assert_same_rows(jobs.read_assignments(spark, f"{run}/state", advisories_only=True).toPandas(),
+                     assign.movement_advisories(assign.nearest_safe_zone(trucks, fires)).toPandas())
+    log = spark.read.parquet(f"{run}/state/positions")
+    rewrites = log.where((F.col("latitude") == 0.0) & (F.col("longitude") == 0.0)).select("_batch").distinct()
+    assert rewrites.count() >= 3
