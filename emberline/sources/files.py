@@ -12,15 +12,22 @@ from emberline.sources.loader import fire_rows, truck_rows
 def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files under ``path``, with its file and 1-based line number.
 
-    A large file is read as several splits; lines are put in file order by the
-    split's start offset, then by position inside the split, so numbering needs
-    one window per file and never a global sort.
+    A large file is read as several splits, each by one task. A line's number is
+    its place inside its split (a window per split, bounded by the split size)
+    plus the line count of the file's earlier splits, carried over a table of one
+    row per split. No window ever holds a whole file, so one huge delivery is
+    numbered by as many tasks as it has splits.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
-    order = Window.partitionBy("file_path").orderBy("_block", "_pos")
-    return raw.select("file_path", F.row_number().over(order).cast("long").alias("line_number"), "line")
+    in_split = Window.partitionBy("file_path", "_block").orderBy("_pos")
+    numbered = raw.withColumn("_i", F.row_number().over(in_split))
+    splits = raw.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file_path", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return numbered.join(starts, ["file_path", "_block"]).select(
+        "file_path", (F.col("_start") + F.col("_i")).cast("long").alias("line_number"), "line")
 
 
 def load_csv(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, DataFrame]:

@@ -29,15 +29,23 @@ def running_offsets(df: DataFrame, order_col: str, count_col: str) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, key: str, start: int = 1, path_col: str = "file_path",
-                line_col: str = "line_number") -> DataFrame:
+                line_col: str = "line_number", block_lines: int = 1_000_000) -> DataFrame:
     """Numbers rows ``start, start + 1, ...`` without gaps in path order, then line order.
 
-    A file is numbered inside itself (one window per file); files get their
-    starting numbers from ``running_offsets`` over the per-file row counts.
+    Lines are cut into blocks of ``block_lines`` per file. Files get their starting
+    numbers from ``running_offsets`` over the per-file row counts, blocks theirs
+    from the counts of the file's earlier blocks (one row per block), and rows are
+    numbered inside their block, so no window holds more than one block.
     """
-    per_file = rows.groupBy(path_col).agg(F.count(F.lit(1)).alias("_n"))
+    blocked = rows.withColumn("_lb", F.floor(F.col(line_col) / F.lit(block_lines)))
+    per_block = blocked.groupBy(path_col, "_lb").agg(F.count(F.lit(1)).alias("_n"))
+    per_file = per_block.groupBy(path_col).agg(F.sum("_n").alias("_n"))
     offsets = running_offsets(per_file, path_col, "_n").select(path_col, "_offset")
-    within = Window.partitionBy(path_col).orderBy(line_col)
-    return (rows.join(offsets, path_col)
-            .withColumn(key, (F.lit(start) + F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
-            .drop("_offset"))
+    earlier = Window.partitionBy(path_col).orderBy("_lb").rowsBetween(Window.unboundedPreceding, -1)
+    bases = (per_block.select(path_col, "_lb", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_in_file"))
+             .join(offsets, path_col)
+             .select(path_col, "_lb", (F.col("_offset") + F.col("_in_file")).alias("_base")))
+    within = Window.partitionBy(path_col, "_lb").orderBy(line_col)
+    return (blocked.join(bases, [path_col, "_lb"])
+            .withColumn(key, (F.lit(start) + F.col("_base") + F.row_number().over(within) - 1).cast("long"))
+            .drop("_lb", "_base"))

@@ -96,3 +96,31 @@ def test_csv_files_load_in_path_then_line_order(spark):
     got = sorted(rows.collect(), key=lambda r: r.fire_location_id)
     assert [r.event_id for r in got] == [1, 1, 2]
     assert [os.path.basename(r.file_path) for r in rejected.collect()] == ["c.csv"]
+
+
+def test_line_numbers_hold_across_many_splits_of_one_file(spark):
+    from emberline.sources.files import read_delivered_lines
+    from emberline.sources.keys import number_rows
+    folder = tempfile.mkdtemp(prefix="emberline-split-")
+    lines = [f"line {i:05d} " + "x" * (i % 37) for i in range(1, 6001)]
+    with open(os.path.join(folder, "big.txt"), "w") as out:
+        out.write("\n".join(lines) + "\n")
+    with open(os.path.join(folder, "small.txt"), "w") as out:
+        out.write("first\nsecond\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_delivered_lines(spark, folder)
+        splits = (spark.read.text(os.path.join(folder, "big.txt"))
+                  .select(F.col("_metadata.file_block_start")).distinct().count())
+        assert splits > 10
+        rows = got.collect()
+        keyed = number_rows(got, "k", start=10, block_lines=700).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    big = {r.line_number: r.line for r in rows if r.file_path.endswith("big.txt")}
+    assert big == {i: line for i, line in enumerate(lines, start=1)}
+    assert sorted((r.line_number, r.line) for r in rows if r.file_path.endswith("small.txt")) == [
+        (1, "first"), (2, "second")]
+    order = sorted(keyed, key=lambda r: (r.file_path, r.line_number))
+    assert [r.k for r in order] == list(range(10, 10 + len(order)))
