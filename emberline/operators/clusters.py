@@ -10,30 +10,59 @@ from emberline.operators import spatial
 from emberline.session import new_run_dir, written
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Distinct (src, dst) edges in both directions, without self edges."""
+    return (pairs.where(F.col("src") != F.col("dst"))
+            .unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            .where(F.col("src") != F.col("dst")).distinct())
+
+
+def _least_neighbour(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every neighbour larger than a node is linked to the node's least neighbour (itself included)."""
+    return _both_ways(edges.join(_least_neighbour(edges), "src").where(F.col("dst") > F.col("src"))
+                      .select(F.col("dst").alias("src"), F.col("_m").alias("dst")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """A node and its smaller neighbours are all linked to the least of them."""
+    lower = edges.where(F.col("dst") < F.col("src"))
+    least = lower.groupBy("src").agg(F.min("dst").alias("_m"))
+    linked = (lower.join(least, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+              .unionByName(least.select("src", F.col("_m").alias("dst"))))
+    return _both_ways(linked)
+
+
 def min_label_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Component label (least node id) of every node of an undirected graph.
 
-    ``edges`` holds (src, dst) in both directions, including a self edge per
-    node. Each round takes the least label among a node's neighbours, then jumps
-    to the label's own label, which shortens label chains as rounds go on. Each
-    round's labels are written as a table in the shared folder and read back, so
-    plans stay short and a lost executor only repeats one round. The loop ends
-    when no label changes.
+    ``edges`` holds (src, dst) pairs, with a self edge for a node that may have
+    no other. Rounds alternate large-star and small-star steps: both keep the
+    components and move every link towards smaller ids, and together they turn
+    each component into a star around its least node in a number of rounds that
+    grows with the logarithm of the component size, not with its diameter. Each
+    step is written as a table in the shared folder and read back, so plans stay
+    short and a lost executor only repeats one step. The loop stops when every
+    link joins a node to the least neighbour of both ends, i.e. all are stars.
     """
-    folder = new_run_dir(edges.sparkSession, "components")
-    edges = written(edges, folder, "edges")
-    labels = written(edges.groupBy("src").agg(F.min("dst").alias("label")).withColumnRenamed("src", "node"),
-                      folder, "labels-0")
+    spark = edges.sparkSession
+    folder = new_run_dir(spark, "components")
+    nodes = written(edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
+                    .distinct(), folder, "nodes")
+    links = written(_both_ways(edges), folder, "links-0")
     for round_no in range(1, max_rounds + 1):
-        spread = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-                  .groupBy("src").agg(F.min("label").alias("near")).withColumnRenamed("src", "node"))
-        jumped = (spread.join(labels.select(F.col("node").alias("near"), F.col("label").alias("far")), "near", "left")
-                  .select("node", F.least("near", F.coalesce("far", "near")).alias("label")))
-        jumped = written(jumped, folder, f"labels-{round_no}")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        if changed.limit(1).count() == 0:
-            return jumped
-        labels = jumped
+        links = written(_large_star(links), folder, f"links-{round_no}-large")
+        links = written(_small_star(links), folder, f"links-{round_no}-small")
+        m = _least_neighbour(links)
+        ends = (links.join(m, "src")
+                .join(m.select(F.col("src").alias("dst"), F.col("_m").alias("_m_dst")), "dst"))
+        open_links = ends.where((F.col("_m") != F.col("_m_dst")) | (F.least("src", "dst") != F.col("_m")))
+        if open_links.limit(1).count() == 0:
+            return (nodes.join(m.withColumnRenamed("src", "node"), "node", "left")
+                    .select("node", F.coalesce("_m", "node").alias("label")))
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 

@@ -64,3 +64,39 @@ def test_trust_scores_learn_a_real_signal(spark):
     f = fires(spark, [(1, 1, 39.7, -121.7, 1)])
     scored = trust.score_reports(trucks(spark, rows), f, test_percent=30)
     assert trust.held_out_auc(scored) > 0.9
+
+
+def _union_find(nodes, pairs):
+    parent = {n: n for n in nodes}
+
+    def root(n):
+        while parent[n] != n:
+            parent[n] = parent[parent[n]]
+            n = parent[n]
+        return n
+
+    for a, b in pairs:
+        ra, rb = root(a), root(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n in nodes:
+        groups.setdefault(root(n), []).append(n)
+    return {n: min(g) for g in groups.values() for n in g}
+
+
+def test_components_match_a_union_find(spark):
+    import random
+    rnd = random.Random(11)
+    ids = rnd.sample(range(1, 10**6), 700)
+    # Made-up graph: a long chain with shuffled ids, a star, random sparse links, a cycle and lone nodes.
+    chain, star, rest = ids[:300], ids[300:340], ids[340:]
+    pairs = list(zip(chain, chain[1:]))
+    pairs += [(star[0], s) for s in star[1:]]
+    pairs += [(rnd.choice(rest[:250]), rnd.choice(rest[:250])) for _ in range(180)]
+    cycle = rest[250:270]
+    pairs += list(zip(cycle, cycle[1:] + cycle[:1]))
+    pairs += [(n, n) for n in ids]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    got = {r.node: r.label for r in clusters.min_label_components(edges).collect()}
+    assert got == _union_find(ids, pairs)
