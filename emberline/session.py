@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,14 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared folder for one job run."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """Path of a fresh folder under the shared folder for one job run; its first writer creates it."""
+    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def written(df, folder: str, name: str):
