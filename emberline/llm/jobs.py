@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import archive, main_text, mixing, near_duplicates, nearest, packing, quality, toxicity, url_filter
+from emberline.llm import archive, language_model, main_text, mixing, near_duplicates, nearest, packing, quality, toxicity, url_filter
 from emberline.llm.text import word_count
 from emberline.session import new_run_dir, written
 from emberline.sources.tables import table_path
@@ -84,3 +84,11 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document under a model trained on four fifths of them."""
+    held_out = _part(5) == 1
+    documents = _table(spark, folder, "documents")
+    scores = language_model.language_model_scores(documents, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
