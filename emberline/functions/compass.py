@@ -11,11 +11,9 @@ from emberline.functions.geo import real
 
 # Wind codes 1..8 name the direction the wind blows toward, clockwise from north.
 COMPASS_LABELS = {1: "N", 2: "NE", 3: "E", 4: "SE", 5: "S", 6: "SW", 7: "W", 8: "NW"}
-# Bearing in degrees of each code: (code - 1) * 45.
-COMPASS_BEARINGS = {code: (code - 1) * 45 for code in COMPASS_LABELS}
 
 # Upwind step of the safe point, in degrees, with no correction for latitude.
-SAFE_STEP_DEG = 45e-5
+SAFE_STEP_DEG = 0.00045
 SAFE_DIAGONAL_DEG = SAFE_STEP_DEG * math.cos(math.radians(45))
 # (Δ latitude, Δ longitude) of the safe point for each wind code, opposite the wind.
 _K, _H = SAFE_STEP_DEG, SAFE_DIAGONAL_DEG

@@ -13,12 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.compass import SAFE_DIAGONAL_DEG
 from emberline.functions.geo import haversine_m, is_real
 from emberline.operators import spatial
 from emberline.operators.fires import safe_zones, with_safe_points
 from emberline.operators.skew import hot_key_salts, salted_equi_join
-from emberline.sources.tables import register_views
 
 ASSIGNMENT_COLUMNS = ["event_id", "fire_truck_id", "litres_of_water", "litres_of_fuel", "fire_truck_name",
                       "latitude", "longitude", "distance_in_meters_to_safe_zone", "suggested_latitude",
@@ -68,13 +66,28 @@ def nearest_of_positions(positions: DataFrame, points: DataFrame, k: int = 1, ep
 
 
 def reports_with_nearest(trucks: DataFrame, best: DataFrame) -> DataFrame:
-    """Valid reports joined to the nearest safe points of their position, one row per reading giving each."""
+    """Valid reports with the nearest safe points of their position, one row per distinct safe point.
+
+    ``readings`` says how many readings give the safe point. Counts over
+    assignments weigh by it instead of expanding the ties.
+    """
     reports = valid_trucks(trucks).select("event_id", "fire_truck_id", "litres_of_water", "litres_of_fuel",
                                           "fire_truck_name", "latitude", "longitude")
     joined = reports.join(best, ["event_id", "latitude", "longitude"], "inner")
-    expanded = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("readings"))))
-    return expanded.select(*[F.col("distance_m").alias(c) if c == "distance_in_meters_to_safe_zone" else F.col(c)
-                             for c in ASSIGNMENT_COLUMNS])
+    return joined.select(*[F.col("distance_m").alias(c) if c == "distance_in_meters_to_safe_zone" else F.col(c)
+                           for c in ASSIGNMENT_COLUMNS], "readings")
+
+
+def one_row_per_reading(assignments: DataFrame, fires: DataFrame) -> DataFrame:
+    """Assignments of ``reports_with_nearest`` joined to each reading that gives their safe point."""
+    point = ["event_id", "suggested_latitude", "suggested_longitude"]
+    zones = _placed(safe_zones(fires), *point[1:]).select(*point)
+    return assignments.drop("readings").join(zones, point).select(*ASSIGNMENT_COLUMNS)
+
+
+def nearest_distinct_safe_zones(trucks: DataFrame, fires: DataFrame, grid: spatial.Grid = spatial.DEFAULT_GRID) -> DataFrame:
+    """Nearest safe points of every valid report, equal ones once with their number of ``readings``."""
+    return reports_with_nearest(trucks, _nearest_zone_positions(trucks, fires, grid=grid))
 
 
 def nearest_safe_zone(trucks: DataFrame, fires: DataFrame,
@@ -84,7 +97,7 @@ def nearest_safe_zone(trucks: DataFrame, fires: DataFrame,
     Time is ignored and ties all survive: readings with the same safe point give
     identical rows. Reports without any measurable distance have no row.
     """
-    return reports_with_nearest(trucks, _nearest_zone_positions(trucks, fires, grid=grid))
+    return one_row_per_reading(nearest_distinct_safe_zones(trucks, fires, grid), fires)
 
 
 def movement_advisories(assignments: DataFrame, lo: float = ADVISORY_MIN_M, hi: float = ADVISORY_MAX_M) -> DataFrame:
@@ -93,16 +106,17 @@ def movement_advisories(assignments: DataFrame, lo: float = ADVISORY_MIN_M, hi:
     return assignments.where((d > F.lit(lo)) & (d < F.lit(hi)))
 
 
-def truck_zone_distances(trucks: DataFrame, fires: DataFrame, rows_per_task: int = 200_000) -> DataFrame:
+def truck_zone_distances(trucks: DataFrame, fires: DataFrame, pairs_per_task: int = 2_000_000) -> DataFrame:
     """Every valid report paired with every reading of its incident, with the distance.
 
-    The result is quadratic in each incident by definition; the pairs of a large
-    incident are spread over several tasks by salting that incident only.
+    The result is quadratic in each incident by definition. An incident with more
+    than ``pairs_per_task`` pairs has its readings spread over as many salts, so
+    no join key holds many more pairs than that.
     """
     zones = safe_zones(fires).where(F.col("event_id").isNotNull())
     reports = (valid_trucks(trucks).where(F.col("event_id").isNotNull())
                .select("event_id", "fire_truck_id", "latitude", "longitude"))
-    salts = hot_key_salts(zones, "event_id", rows_per_task)
+    salts = hot_key_salts(zones, reports, "event_id", pairs_per_task)
     pairs = salted_equi_join(zones, reports, "event_id", salts, spread_col="fire_location_id")
     return pairs.select(
         "event_id", "fire_truck_id", "fire_location_id",
@@ -146,14 +160,14 @@ def unassigned_trucks(trucks: DataFrame, fires: DataFrame) -> DataFrame:
 
 
 def distance_band_counts(assignments: DataFrame, lo: float = ADVISORY_MIN_M, hi: float = ADVISORY_MAX_M) -> DataFrame:
-    """Per incident: assignments already there, to move, and far away."""
+    """Per incident: assignments already there, to move, and far away, each weighing its ``readings``."""
     d = F.col("distance_in_meters_to_safe_zone")
 
     def count_if(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+        return F.sum(F.when(cond, F.col("readings")).otherwise(0)).cast("long")
 
     return assignments.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("assignments"),
+        F.sum("readings").alias("assignments"),
         F.countDistinct("fire_truck_id").alias("distinct_trucks"),
         count_if(d <= F.lit(lo)).alias("at_most_50"),
         count_if((d > F.lit(lo)) & (d < F.lit(hi))).alias("to_move"),
@@ -342,47 +356,26 @@ def unsafe_safe_points(fires: DataFrame, radius_m: float = 50.0,
             .select("fire_location_id", "event_id", "readings_near", "nearest_other_m"))
 
 
-NEAREST_SAFE_ZONE_SPARK_SQL = """
-WITH fire_events_safe_zone AS (
-  SELECT *,
-    CASE WHEN isnan(fire_latitude) THEN NULL ELSE fire_latitude END
-      + CASE wind_direction WHEN 1 THEN -45e-5 WHEN 2 THEN -{h} WHEN 3 THEN 0D WHEN 4 THEN {h}
-          WHEN 5 THEN 45e-5 WHEN 6 THEN {h} WHEN 7 THEN 0D WHEN 8 THEN -{h} END AS suggested_latitude,
-    CASE WHEN isnan(fire_longitude) THEN NULL ELSE fire_longitude END
-      + CASE wind_direction WHEN 1 THEN 0D WHEN 2 THEN -{h} WHEN 3 THEN -45e-5 WHEN 4 THEN -{h}
-          WHEN 5 THEN 0D WHEN 6 THEN {h} WHEN 7 THEN 45e-5 WHEN 8 THEN {h} END AS suggested_longitude
-  FROM fire_events),
-fire_truck_distance_from_safe_zone AS (
-  SELECT t.event_id, t.fire_truck_id, t.litres_of_water, t.litres_of_fuel, t.fire_truck_name, t.latitude,
-         t.longitude, z.suggested_latitude, z.suggested_longitude,
-         {distance} AS distance_in_meters_to_safe_zone
-  FROM fire_trucks_location t JOIN fire_events_safe_zone z ON t.event_id = z.event_id
-  WHERE t.valid),
-all_fire_trucks AS (
-  SELECT fire_truck_id, event_id, min(distance_in_meters_to_safe_zone) AS distance_in_meters_to_safe_zone
-  FROM fire_truck_distance_from_safe_zone GROUP BY 1, 2)
-SELECT d.event_id, d.fire_truck_id, d.litres_of_water, d.litres_of_fuel, d.fire_truck_name, d.latitude,
-       d.longitude, d.distance_in_meters_to_safe_zone, d.suggested_latitude, d.suggested_longitude
-FROM all_fire_trucks a, fire_truck_distance_from_safe_zone d
-WHERE a.fire_truck_id = d.fire_truck_id AND a.event_id = d.event_id
-  AND a.distance_in_meters_to_safe_zone = d.distance_in_meters_to_safe_zone
-ORDER BY 1, 2, 8
+ASSIGNED_REPORTS_SQL = """
+WITH waiting AS (
+  SELECT * FROM truck_reports WHERE valid)
+SELECT event_id, fire_truck_id, litres_of_water, litres_of_fuel, fire_truck_name, latitude, longitude,
+       distance_m AS distance_in_meters_to_safe_zone, suggested_latitude, suggested_longitude
+FROM waiting
+JOIN nearest_points USING (event_id, latitude, longitude)
+JOIN safe_points USING (event_id, suggested_latitude, suggested_longitude)
 """
 
 
 def nearest_safe_zone_sql(spark, trucks: DataFrame, fires: DataFrame) -> DataFrame:
-    """The assignment written as SQL over registered views: safe points, all pairs of an
-    incident, the least distance per truck and the join back on it (ties kept).
+    """The rows of ``nearest_safe_zone`` as a SQL job over named relations.
 
-    This is the direct, all-pairs form, for small scenes and for checking;
-    ``nearest_safe_zone`` gives the same rows through the pruned search.
+    ``nearest_points`` holds the outcome of the pruned search for each truck
+    position and ``safe_points`` one row per reading, so the query joins on
+    positions and never pairs the trucks and readings of an incident.
     """
-    register_views(fires, trucks)
-    h = repr(SAFE_DIAGONAL_DEG) + "D"
-    lat1, lon1 = "CASE WHEN isnan(t.latitude) THEN NULL ELSE t.latitude END", \
-        "CASE WHEN isnan(t.longitude) THEN NULL ELSE t.longitude END"
-    a = (f"(sin(radians(z.suggested_latitude - {lat1}) / 2) * sin(radians(z.suggested_latitude - {lat1}) / 2) "
-         f"+ cos(radians({lat1})) * cos(radians(z.suggested_latitude)) "
-         f"* sin(radians(z.suggested_longitude - {lon1}) / 2) * sin(radians(z.suggested_longitude - {lon1}) / 2))")
-    distance = f"2D * 6371000D * asin(sqrt(CASE WHEN {a} > 1 THEN 1D ELSE {a} END))"
-    return spark.sql(NEAREST_SAFE_ZONE_SPARK_SQL.format(h=h, distance=distance))
+    relations = {"truck_reports": trucks, "nearest_points": _nearest_zone_positions(trucks, fires),
+                 "safe_points": _placed(safe_zones(fires), "suggested_latitude", "suggested_longitude")}
+    for name, relation in relations.items():
+        relation.createOrReplaceTempView(name)
+    return spark.sql(ASSIGNED_REPORTS_SQL)

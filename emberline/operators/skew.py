@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_key_salts(df: DataFrame, key: str, rows_per_task: int) -> DataFrame:
-    """Keys holding more than ``rows_per_task`` rows, each with ``ceil(rows / rows_per_task)`` salts.
+def hot_key_salts(df: DataFrame, other: DataFrame, key: str, pairs_per_task: int) -> DataFrame:
+    """Keys whose join makes more than ``pairs_per_task`` pairs, each with as many salts as it takes.
 
-    The table has at most ``rows(df) / rows_per_task`` rows whatever the data, so
-    it is small enough to broadcast; counting is aggregated map-side first.
+    A key never gets more salts than it has rows in ``df``. Counts are summed
+    before they are shuffled.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return (counts.where(F.col("_n") > F.lit(rows_per_task))
-            .select(key, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_salts")))
+    rows = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    matches = other.groupBy(key).agg(F.count(F.lit(1)).alias("_m"))
+    pairs = F.col("_n") * F.col("_m")
+    return (rows.join(matches, key).where(pairs > pairs_per_task)
+            .select(key, F.least("_n", F.ceil(pairs / pairs_per_task)).cast("int").alias("_salts")))
 
 
 def salted_equi_join(big: DataFrame, other: DataFrame, key: str, salts: DataFrame, spread_col: str) -> DataFrame:
@@ -22,8 +24,8 @@ def salted_equi_join(big: DataFrame, other: DataFrame, key: str, salts: DataFram
     (by a hash of ``spread_col``) and the matching ``other`` rows are copied to each salt.
     Keys that are not hot keep one salt, so they cost nothing extra."""
     n = F.coalesce(F.col("_salts"), F.lit(1))
-    b = (big.join(F.broadcast(salts), key, "left")
+    b = (big.join(salts, key, "left")
          .withColumn("_salt", F.pmod(F.xxhash64(spread_col), n).cast("int")).drop("_salts"))
-    o = (other.join(F.broadcast(salts), key, "left")
+    o = (other.join(salts, key, "left")
          .withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1))).drop("_salts"))
     return b.join(o, [key, "_salt"], "inner").drop("_salt")

@@ -124,21 +124,27 @@ def _prune(cand: DataFrame, query_key: list[str], k: int, eps: float, slack_m: f
         cand = cand.withColumn("_cum", F.sum("c_w").over(ordered))
         bound = F.min(F.when(F.col("_cum") >= k, F.col("_ub"))).over(_query_window(query_key))
     cand = cand.withColumn("_u", bound)
-    keep = F.col("_u").isNull() | (lb * F.lit(1.0 + eps) <= F.col("_u") + F.lit(slack_m))
+    gives_bound = F.col("_ub") == F.col("_u")
+    keep = F.col("_u").isNull() | gives_bound | (lb * F.lit(1.0 + eps) <= F.col("_u") + F.lit(slack_m))
     return cand.where(keep).drop("_dc", "_ub", "_u", "_cum")
 
 
 def _descend(queries: DataFrame, cells: DataFrame, group_cols: list[str], query_key: list[str],
              grid: Grid, k: int, eps: float, radius_m: float | None, level_rows: dict) -> DataFrame:
-    """Surviving finest cells per query: query key, ci, cj."""
+    """Surviving finest cells per query: query key, ci, cj.
+
+    ``eps`` loosens only the choice among the finest cells, and the cell that
+    guarantees the bound always stays, so every query keeps a point near enough.
+    """
     cell_cols = ["ci", "cj", "c_lat", "c_lon", "c_r", "c_w"]
 
     def small(level: int) -> bool:
         return level_rows.get(level, 0) <= grid.broadcast_rows
 
     level0 = cells.where(F.col("level") == 0).select(*group_cols, *cell_cols)
+    loose = lambda level: eps if level == grid.levels - 1 else 0.0
     cand = _salted(queries, level0, list(group_cols), grid.salt(0), small(0))
-    cand = _prune(cand, query_key, k, eps, grid.slack_m, radius_m)
+    cand = _prune(cand, query_key, k, loose(0), grid.slack_m, radius_m)
     for level in range(1, grid.levels):
         children = (cells.where(F.col("level") == level)
                     .select(*group_cols, *cell_cols)
@@ -147,7 +153,7 @@ def _descend(queries: DataFrame, cells: DataFrame, group_cols: list[str], query_
         parents = cand.select(*query_key, F.col("ci").alias("_pi"), F.col("cj").alias("_pj"))
         cand = _salted(parents, children, list(group_cols) + ["_pi", "_pj"], grid.salt(level), small(level))
         cand = cand.drop("_pi", "_pj")
-        cand = _prune(cand, query_key, k, eps, grid.slack_m, radius_m)
+        cand = _prune(cand, query_key, k, loose(level), grid.slack_m, radius_m)
     return cand.select(*query_key, "ci", "cj")
 
 

@@ -62,7 +62,7 @@ def approx_nearest_safe_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distance_band_counts(spark: SparkSession, root: str) -> DataFrame:
-    return assign.distance_band_counts(assign.nearest_safe_zone(*_inputs(spark, root)))
+    return assign.distance_band_counts(assign.nearest_distinct_safe_zones(*_inputs(spark, root)))
 
 
 def trucks_near_fire(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from emberline.functions.geo import is_real, point_wkt as wkt_text, wkt_latitude
 from emberline.functions.text import vehicle_key
 from emberline.operators import assign, features, layers
 from emberline.plans.sql import NEAREST_CTE, PAIRS_CTE, SAFE_ZONES_CTE
+from emberline.session import new_run_dir
 from emberline.sources.tables import read_fires, read_trucks
 
 
@@ -44,17 +45,27 @@ def scene_points(spark: SparkSession, root: str) -> DataFrame:
     return layers.scene_points(read_fires(spark, root), _assignments(spark, root))
 
 
+def _weighted_scene(spark: SparkSession, root: str) -> DataFrame:
+    """Scene points with equal ones of a truck folded to one row and its ``weight``."""
+    trucks, fires = read_trucks(spark, root), read_fires(spark, root)
+    return layers.weighted_scene_points(fires, assign.nearest_distinct_safe_zones(trucks, fires))
+
+
 def scene_center(spark: SparkSession, root: str) -> DataFrame:
-    return layers.scene_center(scene_points(spark, root))
+    return layers.scene_center(_weighted_scene(spark, root))
 
 
 def incident_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return layers.incident_bounds(scene_points(spark, root))
+    return layers.incident_bounds(_weighted_scene(spark, root))
 
 
 def map_features(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every map layer as GeoJSON features and returns the export as a viewer reads it."""
     trucks, fires = read_trucks(spark, root), read_fires(spark, root)
-    return features.map_features(fires, trucks, assign.nearest_safe_zone(trucks, fires))
+    target = new_run_dir(spark, "map_features")
+    layered = features.map_features(fires, trucks, assign.nearest_distinct_safe_zones(trucks, fires))
+    features.write_map_features(layered, target)
+    return features.read_map_features(spark, target)
 
 
 def point_wkt(spark: SparkSession, root: str) -> DataFrame:
@@ -78,11 +89,11 @@ def incident_summary(spark: SparkSession, root: str) -> DataFrame:
          .agg(F.count(F.lit(1)).alias("truck_reports"),
               F.sum(F.when(F.col("valid"), 1).otherwise(0)).cast("long").alias("valid_reports"),
               F.countDistinct(named).alias("vehicles")))
-    nearest = assign.nearest_safe_zone(trucks, fires)
+    nearest = assign.nearest_distinct_safe_zones(trucks, fires)
     d = F.col("distance_in_meters_to_safe_zone")
     a = nearest.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("assignments"),
-        F.sum(F.when((d > 50) & (d < 1500), 1).otherwise(0)).cast("long").alias("to_move"))
+        F.sum("readings").alias("assignments"),
+        F.sum(F.when((d > 50) & (d < 1500), F.col("readings")).otherwise(0)).cast("long").alias("to_move"))
     out = f.join(t, "event_id", "full").join(a, "event_id", "full")
     zero = F.lit(0).cast("long")
     return out.select("event_id", F.coalesce("readings", zero).alias("readings"), "first_reading", "last_reading",

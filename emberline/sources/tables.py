@@ -1,10 +1,9 @@
-"""Table scans, catalog tables and ordered, all-or-nothing writes."""
+"""Table scans and ordered, all-or-nothing writes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from emberline.schemas import FIRE_EVENTS, FIRE_TRUCKS, RAW_LINES
 
@@ -43,12 +42,6 @@ def read_truck_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "truck_report_lines")
 
 
-def register_views(fires: DataFrame, trucks: DataFrame) -> None:
-    """Registers ``fire_events`` and ``fire_trucks_location`` for ``spark.sql``."""
-    fires.createOrReplaceTempView("fire_events")
-    trucks.createOrReplaceTempView("fire_trucks_location")
-
-
 def list_sorted(df: DataFrame, keys: list[str]) -> DataFrame:
     """The whole table in ascending key order (a range-partitioned global sort)."""
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
@@ -60,22 +53,3 @@ def write_sorted(df: DataFrame, path: str, keys: list[str], mode: str = "errorif
     (df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
      .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
      .write.mode(mode).parquet(path))
-
-
-def _ddl(schema: T.StructType, varchar: dict[str, int] | None = None) -> str:
-    cols = []
-    for f in schema.fields:
-        typ = f"VARCHAR({varchar[f.name]})" if varchar and f.name in varchar else f.dataType.simpleString()
-        cols.append(f"`{f.name}` {typ}")
-    return ", ".join(cols)
-
-
-def create_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
-                 varchar: dict[str, int] | None = None) -> None:
-    """Declares an empty typed Parquet table at ``location`` if it is absent."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema, varchar)}) USING parquet "
-              f"LOCATION '{location}'")
-
-
-def drop_table(spark: SparkSession, name: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -9,11 +9,9 @@ the latest batch that wrote it (merge on read).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from emberline.operators import assign
 from emberline.operators.fires import hour_start
@@ -25,10 +23,14 @@ BATCH_COL = "_batch"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Files ``{name}*.parquet`` arriving in ``folder``, read with the declared schema."""
+                 files_per_batch: int = 64) -> DataFrame:
+    """A table arriving in ``folder``, read with the declared schema.
+
+    Everything whose path matches ``{name}*.parquet`` belongs to it: single files
+    as well as folders of part files, whatever the parts are called.
+    """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(folder))
+            .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
@@ -115,43 +117,24 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("event_time", T.TimestampNTZType()), T.StructField("fire_latitude", T.DoubleType()),
     T.StructField("fire_longitude", T.DoubleType()), T.StructField("sensor_temp_degrees_celsius", T.LongType()),
 ])
-_ALERTED = T.StructType([T.StructField("alerted", T.BooleanType())])
-
-
-def _first_alert(key, batches, state):
-    """Emits a reading's alert the first time its content is seen; later copies are silent."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches))
-    first = rows.loc[[rows["fire_location_id"].idxmin()]]
-    state.update((True,))
-    yield pd.DataFrame({
-        "alert_id": first["fire_location_id"].astype("int64"),
-        "event_id": first["event_id"], "event_time": first["event_time"],
-        "fire_latitude": first["fire_latitude"], "fire_longitude": first["fire_longitude"],
-        "sensor_temp_degrees_celsius": first["sensor_temp_degrees_celsius"],
-    })
 
 
 def heat_alerts_stream(readings: DataFrame, output: str, checkpoint: str, threshold: int = 800):
-    """One alert per distinct hot reading; repeated deliveries of it raise nothing.
+    """One alert per distinct hot reading; repeated deliveries of it raise no second one.
 
-    Readings arrive in key order, so the first batch holding a reading's content
-    also holds its least key. The per-content state is one flag.
+    The state holds the least key of each content, so the alert carries it in
+    whatever order the copies arrive.
     """
-    hot = readings.where(F.col("sensor_temp_degrees_celsius") >= threshold)
-    alerts = hot.groupBy(*FIRE_CONTENT).applyInPandasWithState(
-        _first_alert, ALERT_SCHEMA, _ALERTED, "append", GroupStateTimeout.NoTimeout)
-    return _run(alerts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    alerts = (readings.where(F.col("sensor_temp_degrees_celsius") >= threshold).groupBy(*FIRE_CONTENT)
+              .agg(F.min("fire_location_id").alias("alert_id")))
+    return _run(alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                 .foreachBatch(lambda df, batch_id: _write_batch(df, output, batch_id)))
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest(spark, output, ["alert_id"], ALERT_SCHEMA)
-
-
-def _envelope(df: DataFrame, kind: str) -> DataFrame:
-    return df.select(F.lit(kind).alias("kind"), F.col("event_id"), F.to_json(F.struct(*df.columns)).alias("row"))
+    content = [f for f in FIRE_EVENTS.fields if f.name in FIRE_CONTENT]
+    log = read_latest(spark, output, FIRE_CONTENT, T.StructType([*content, ALERT_SCHEMA["alert_id"]]))
+    return log.select(*ALERT_SCHEMA.fieldNames())
 
 
 POSITION_SCHEMA = T.StructType([
@@ -210,12 +193,13 @@ def nearest_safe_zone_stream(readings: DataFrame, trucks: DataFrame, root: str,
     only reads logs of earlier batches and replaces its own folders, so a replay
     after a restart writes the same rows again.
     """
-    both = _envelope(readings, "reading").unionByName(_envelope(trucks, "truck"))
+    both = (readings.select(F.struct("*").alias("reading"))
+            .unionByName(trucks.select(F.struct("*").alias("truck")), allowMissingColumns=True))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        got_r = batch.where(F.col("kind") == "reading").select(F.from_json("row", FIRE_EVENTS).alias("r")).select("r.*")
-        got_t = batch.where(F.col("kind") == "truck").select(F.from_json("row", FIRE_TRUCKS).alias("r")).select("r.*")
+        got_r = batch.where("reading is not null").select("reading.*")
+        got_t = batch.where("truck is not null").select("truck.*")
         _write_batch(got_r, f"{root}/received_readings", batch_id)
         _write_batch(got_t, f"{root}/received_trucks", batch_id)
         all_r = _log(spark, f"{root}/received_readings", FIRE_EVENTS)
@@ -244,5 +228,7 @@ def read_assignments(spark: SparkSession, root: str, advisories_only: bool = Fal
     """The current nearest safe points of every received valid report; with ``advisories_only``
     only those far enough to need a move order (``assign.movement_advisories``)."""
     best = _latest_positions(_log(spark, f"{root}/positions", POSITION_SCHEMA))
-    result = assign.reports_with_nearest(_log(spark, f"{root}/received_trucks", FIRE_TRUCKS).drop(BATCH_COL), best)
+    trucks = _log(spark, f"{root}/received_trucks", FIRE_TRUCKS).drop(BATCH_COL)
+    readings = _log(spark, f"{root}/received_readings", FIRE_EVENTS).drop(BATCH_COL)
+    result = assign.one_row_per_reading(assign.reports_with_nearest(trucks, best), readings)
     return assign.movement_advisories(result) if advisories_only else result

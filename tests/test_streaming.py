@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from emberline.operators import assign, fires as fire_ops, fleet
+from emberline.plans import streams
 from emberline.schemas import FIRE_EVENTS, FIRE_TRUCKS
 from emberline.sources.tables import read_fires, read_trucks
 from emberline.streaming import jobs
@@ -57,12 +58,12 @@ def test_vehicle_status_and_nearest_safe_zone_in_parts(spark):
 def test_heat_alerts_once_per_distinct_reading(spark):
     fires = read_fires(spark, data_dir("sf0.001"))
     inbox, run = tempfile.mkdtemp(prefix="emberline-inbox-"), tempfile.mkdtemp(prefix="emberline-run-")
-    _deliver(fires, inbox, "fire_events", "fire_location_id", 0, 1300)
+    _deliver(fires, inbox, "fire_events", "fire_location_id", 1300, 10 ** 9)  # later keys arrive first
     stream = lambda: jobs.table_stream(spark, inbox, "fire_events", FIRE_EVENTS)
     jobs.heat_alerts_stream(stream(), f"{run}/out", f"{run}/cp")
-    _deliver(fires, inbox, "fire_events", "fire_location_id", 1300, 10 ** 9)
+    _deliver(fires, inbox, "fire_events", "fire_location_id", 0, 1300)
     jobs.heat_alerts_stream(stream(), f"{run}/out", f"{run}/cp")
-    raw = spark.read.parquet(f"{run}/out")
+    raw = jobs.read_alerts(spark, f"{run}/out")
     assert raw.count() == raw.select("alert_id").distinct().count()
     content = [c for c in FIRE_EVENTS.fieldNames() if c != "fire_location_id"]
     expected = (fires.where(F.col("sensor_temp_degrees_celsius") >= 800).groupBy(*content)
@@ -86,8 +87,8 @@ def test_nearest_safe_zone_updates_in_small_batches(spark):
         (1, 1, 0.0, 0.0), (2, 1, 0.01, 0.0001), (3, 1, 0.0, 0.0),
         (4, 2, 1.001, 1.0), (5, 1, 0.0, 0.0, False)])
     inbox, run = tempfile.mkdtemp(prefix="emberline-inbox-"), tempfile.mkdtemp(prefix="emberline-run-")
-    r = lambda: jobs.table_stream(spark, inbox, "fire_events", FIRE_EVENTS)
-    t = lambda: jobs.table_stream(spark, inbox, "fire_trucks_location", FIRE_TRUCKS)
+    r = lambda: jobs.table_stream(spark, inbox, "fire_events", FIRE_EVENTS, files_per_batch=1)
+    t = lambda: jobs.table_stream(spark, inbox, "fire_trucks_location", FIRE_TRUCKS, files_per_batch=1)
     _deliver(trucks, inbox, "fire_trucks_location", "fire_truck_id", 1, 2)
     _deliver(fires, inbox, "fire_events", "fire_location_id", 10, 11)
     jobs.nearest_safe_zone_stream(r(), t(), f"{run}/state", f"{run}/cp")
@@ -103,3 +104,19 @@ def test_nearest_safe_zone_updates_in_small_batches(spark):
     log = spark.read.parquet(f"{run}/state/positions")
     rewrites = log.where((F.col("latitude") == 0.0) & (F.col("longitude") == 0.0)).select("_batch").distinct()
     assert rewrites.count() >= 3
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark):
+    folder = data_dir("sf0.001")
+    fires, trucks = read_fires(spark, folder), read_trucks(spark, folder)
+    root = tempfile.mkdtemp(prefix="emberline-parts-")
+    fires.repartition(5).write.parquet(f"{root}/fire_events.parquet")
+    trucks.repartition(3).write.parquet(f"{root}/fire_trucks_location.parquet")
+    for source in (folder, root):
+        assert_same_rows(streams.streaming_hourly_stats(spark, source).toPandas(),
+                         fire_ops.hourly_incident_stats(fires).toPandas())
+        assert_same_rows(streams.streaming_vehicle_status(spark, source).toPandas(),
+                         fleet.latest_truck_report(trucks).toPandas())
+    assert streams.streaming_heat_alerts(spark, root).count() == streams.streaming_heat_alerts(spark, folder).count() > 0
+    assert_same_rows(streams.streaming_nearest_safe_zone(spark, root).toPandas(),
+                     assign.nearest_safe_zone(trucks, fires).toPandas())
