@@ -72,6 +72,8 @@ def _matrix(column: pd.Series) -> np.ndarray:
 
 def _best(queries: pd.DataFrame, vectors: pd.DataFrame, keep: int) -> pd.DataFrame:
     """The ``keep`` largest inner products of each query with ``vectors``, ties to the smaller id."""
+    if queries.empty or vectors.empty:
+        return pd.DataFrame({"query": [], "id": [], "score": []})
     vectors, found = vectors.sort_values("id"), []
     ids, matrix = vectors["id"].to_numpy(), _matrix(vectors["vector"])
     for first in range(0, len(queries), 256):
@@ -82,7 +84,7 @@ def _best(queries: pd.DataFrame, vectors: pd.DataFrame, keep: int) -> pd.DataFra
             rows = np.flatnonzero(row >= limit)
             rows = rows[np.argsort(-row[rows], kind="stable")][:keep]
             found.append(pd.DataFrame({"query": query, "id": ids[rows], "score": row[rows]}))
-    return pd.concat(found) if found else pd.DataFrame({"query": [], "id": [], "score": []})
+    return pd.concat(found)
 
 
 FOUND = "query long, id long, score double"
@@ -171,12 +173,10 @@ def nearest_neighbours(embeddings: DataFrame, is_query, keep: int = 20, ordering
         "id", "vector", "ordering", F.floor(F.col("place") / block).alias("block"),
         span((start, start + block - 1), chunk).alias("chunk"))
 
-    def compare(asking: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
-        return _best(asking, near, more) if len(asking) and len(near) else _best(asking[:0], near, more)
-
     key = ["ordering", "block", "chunk"]
     asked = asked.select(*[F.col(c).alias(c) for c in asked.columns])  # own column identities, since both sides share tables
-    found = asked.groupBy(*key).cogroup(held.groupBy(*key)).applyInPandas(compare, FOUND)
+    found = asked.groupBy(*key).cogroup(held.groupBy(*key)).applyInPandas(
+        lambda asking, near: _best(asking, near, more), FOUND)
     best = written(_ranked(found, more).select("query", "id", "score"), folder, "best")
     owned = best.join(members, "id").select("query", "score", "own")
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "own")
