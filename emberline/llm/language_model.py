@@ -88,8 +88,20 @@ class Vocabulary:
 
 
 def gather_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Totals and the ``LOCAL_WORDS`` most frequent words; the rest of the counts stay distributed."""
-    by_count = counts.orderBy(F.desc("n"), "word").limit(LOCAL_WORDS).collect()
+    """Totals and the most frequent words, at most ``LOCAL_WORDS``; the rest of the counts stay distributed.
+
+    A coarse histogram of the counts tells from which count on the words fit, so
+    no more than those reach the driver.
+    """
+    step = F.floor(8 * F.log2("n")).alias("step")
+    least, fitting = None, 0
+    for row in sorted(counts.groupBy(step).agg(F.min("n").alias("from"), F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        fitting += row["words"]
+        if fitting > LOCAL_WORDS:
+            break
+        least = row["from"]
+    frequent = counts.where(F.col("n") >= least).collect() if least else []
+    by_count = sorted(frequent, key=lambda r: (-r["n"], bytes(r["word"])))
     words, top = [bytes(r["word"]) for r in by_count], by_count[:MODEL_WORDS]
     ending = F.crc32(F.when(F.octet_length("word") > 2, F.substring("word", -2, 2)).otherwise(F.col("word"))) % RARE_CLASSES
     tokens_of, words_of = np.zeros(RARE_CLASSES), np.zeros(RARE_CLASSES)
@@ -113,7 +125,8 @@ def _train(batches, vocabulary, weights) -> tuple[dict[str, np.ndarray], int]:
     for batch in batches:
         documents = [vocabulary.token[index].astype(np.int32) for _, index in _indexed(lookup, batch["text"])]
         if documents:
-            reader.read(lay_out(documents, STREAMS), len(documents))
+            width = min(STREAMS, max(8, len(documents) // 16))  # few documents still give many steps to learn from
+            reader.read(lay_out(documents, width), len(documents))
             seen += sum(map(len, documents))
     return reader.w, seen
 
