@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from emberline.session import new_run_dir, written
 
 ORDERINGS, DIRECTIONS, BITS = 16, 8, 7
-BLOCK = 1024  # places of one ordering compared at once
-CHUNK = 64 * BLOCK  # places whose queries are compared at once
+BLOCK = 4096  # places of one ordering compared at once
+CHUNK = 16 * BLOCK  # places whose queries are compared at once
 MEASURED_QUERIES, RECALL = 200, 0.97
 
 
