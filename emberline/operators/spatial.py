@@ -197,7 +197,7 @@ def _rename_out(df: DataFrame, q_lat, q_lon, p_lat, p_lon, p_weight) -> DataFram
 def nearest_points(queries: DataFrame, points: DataFrame, group_cols: list[str],
                    q_lat: str, q_lon: str, p_lat: str, p_lon: str, p_weight: str | None = None,
                    k: int = 1, eps: float = 0.0, grid: Grid = DEFAULT_GRID,
-                   point_payload: tuple = (), query_payload: tuple = ()) -> DataFrame:
+                   point_payload: tuple = (), query_payload: tuple = (), tie_decimals: int | None = None) -> DataFrame:
     """The ``k`` nearest points of each query within its group, ties kept.
 
     ``queries`` should hold distinct query positions and ``points`` distinct
@@ -206,7 +206,9 @@ def nearest_points(queries: DataFrame, points: DataFrame, group_cols: list[str],
     nearer; rows with rank at most ``k`` are returned, with ``distance_m`` and
     ``rank``. With ``eps > 0`` and ``k = 1`` the search may stop at a point at
     most ``1 + eps`` times farther than the nearest, and returns the nearest of
-    those it measured. NULL or NaN positions and NULL groups take no part.
+    those it measured. With ``k = 1``, ``tie_decimals`` (at least 0) makes distances
+    that round to the same number of metres ties. NULL or NaN positions and NULL
+    groups take no part.
     """
     group_cols = list(group_cols)
     q, p = _prepare(queries, points, group_cols, q_lat, q_lon, p_lat, p_lon, p_weight,
@@ -217,8 +219,9 @@ def nearest_points(queries: DataFrame, points: DataFrame, group_cols: list[str],
     pairs = _measure(kept, pts, group_cols, grid, point_rows)
     if k == 1:
         best = F.min("distance_m").over(_query_window(query_key))
+        measure = (lambda c: F.col(c)) if tie_decimals is None else (lambda c: F.round(c, tie_decimals))
         ranked = (pairs.withColumn("_best", best)
-                  .where(F.col("distance_m") == F.col("_best"))
+                  .where(measure("distance_m") == measure("_best"))
                   .drop("_best").withColumn("rank", F.lit(1)))
     else:
         upto = Window.partitionBy(*query_key).orderBy("distance_m").rangeBetween(Window.unboundedPreceding, 0)

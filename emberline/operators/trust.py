@@ -1,8 +1,9 @@
 """Scoring truck reports for trust, learnt from the valid flag of earlier reports.
 
 Features are report faults computed with Spark expressions (missing or zero
-position, position outside the globe, supplies missing or above capacity,
-missing or untidy name, missing time, distance from the incident's readings).
+position, position outside the globe, supplies missing, both empty or how far
+above capacity, missing or untidy name, name without a unit number, missing
+time, distance from the middle of the incident's readings).
 A logistic regression (Spark MLlib, fitted on the executors) is trained on the
 reports whose flag is known, with a fixed hash split of report keys held out to
 measure it; every report then gets a probability of being untrustworthy.
@@ -22,14 +23,16 @@ from emberline.functions.text import vehicle_key
 from emberline.schemas import FUEL_CAPACITY_L, WATER_CAPACITY_L
 
 FEATURES = ["missing_position", "zero_position", "off_globe", "water_missing", "fuel_missing", "water_over",
-            "fuel_over", "name_missing", "name_untidy", "time_missing", "km_from_readings"]
+            "fuel_over", "both_empty", "name_missing", "name_untidy", "name_unnumbered", "time_missing",
+            "far_from_readings"]
 
 
 def report_features(trucks: DataFrame, fires: DataFrame) -> DataFrame:
     lat, lon = F.col("latitude"), F.col("longitude")
     placed = is_real("latitude") & is_real("longitude")
     centre = (fires.where(F.col("event_id").isNotNull() & is_real("fire_latitude") & is_real("fire_longitude"))
-              .groupBy("event_id").agg(F.avg("fire_latitude").alias("_clat"), F.avg("fire_longitude").alias("_clon")))
+              .groupBy("event_id").agg(F.median("fire_latitude").alias("_clat"), F.median("fire_longitude").alias("_clon")))
+    over = lambda litres, capacity: F.log(F.greatest(F.coalesce(F.col(litres) / capacity, F.lit(1.0)), F.lit(1.0)))
     flag = lambda c: F.coalesce(c, F.lit(False)).cast("double")
     return trucks.join(centre, "event_id", "left").select(
         "fire_truck_id", "event_id", "valid",
@@ -38,13 +41,15 @@ def report_features(trucks: DataFrame, fires: DataFrame) -> DataFrame:
         flag(placed & ((F.abs(lat) > 90) | (F.abs(lon) > 180))).alias("off_globe"),
         flag(F.col("litres_of_water").isNull()).alias("water_missing"),
         flag(F.col("litres_of_fuel").isNull()).alias("fuel_missing"),
-        flag(F.col("litres_of_water") > WATER_CAPACITY_L).alias("water_over"),
-        flag(F.col("litres_of_fuel") > FUEL_CAPACITY_L).alias("fuel_over"),
+        over("litres_of_water", WATER_CAPACITY_L).alias("water_over"),
+        over("litres_of_fuel", FUEL_CAPACITY_L).alias("fuel_over"),
+        flag((F.col("litres_of_water") == 0) & (F.col("litres_of_fuel") == 0)).alias("both_empty"),
         flag(F.col("fire_truck_name").isNull()).alias("name_missing"),
         flag(F.col("fire_truck_name") != vehicle_key("fire_truck_name")).alias("name_untidy"),
+        flag(~F.col("fire_truck_name").rlike("[0-9]")).alias("name_unnumbered"),
         flag(F.col("event_time").isNull()).alias("time_missing"),
-        F.coalesce(F.least(haversine_m("latitude", "longitude", "_clat", "_clon") / 1000.0, F.lit(1000.0)),
-                   F.lit(1000.0)).alias("km_from_readings"))
+        F.coalesce(F.log1p(haversine_m("latitude", "longitude", "_clat", "_clon") / 10_000.0), F.lit(0.0))
+        .alias("far_from_readings"))
 
 
 def _split(df: DataFrame, test_percent: int) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import clusters, forecast
+from emberline.operators import clusters, forecast, perimeter
 from emberline.operators import fires as fire_ops
 from emberline.operators import sensors
 from emberline.schemas import FIRE_SORT_KEYS
-from emberline.sources.tables import list_sorted, read_fires
+from emberline.sources.tables import list_sorted, read_fires, read_table
 
 # The incident the single-incident map is drawn for.
 MAP_INCIDENT = 1
@@ -161,4 +161,10 @@ def fire_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.temperature_forecast(read_fires(spark, root), horizon_minutes=60, history_hours=24)
+    """Next hour's temperature of every regularly reporting sensor, from the trend of its last hour."""
+    series = read_table(spark, root, "sensor_series").withColumnRenamed("series_reading_id", "fire_location_id")
+    return forecast.temperature_forecast(series, horizon_minutes=60, history_hours=1, damping=0.75)
+
+
+def fire_perimeter_growth(spark: SparkSession, root: str) -> DataFrame:
+    return perimeter.fire_perimeter_growth(read_fires(spark, root))

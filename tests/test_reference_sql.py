@@ -2,7 +2,7 @@
 
 import pytest
 
-from emberline.plans import assignment, fleet, maps, quality, readings
+from emberline.plans import assignment, dispatch, fleet, maps, quality, readings
 from tests.compare import assert_same_rows, duckdb_result
 from tests.conftest import data_dir
 
@@ -37,6 +37,9 @@ CASES = [
     (fleet.low_supply_trucks, fleet.LOW_SUPPLY_TRUCKS_SQL),
     (fleet.supply_by_incident, fleet.SUPPLY_BY_INCIDENT_SQL),
     (fleet.vehicle_travel_distance, fleet.VEHICLE_TRAVEL_DISTANCE_SQL),
+    (dispatch.refill_partners, dispatch.REFILL_PARTNERS_SQL),
+    (dispatch.trucks_in_fire_path, dispatch.TRUCKS_IN_FIRE_PATH_SQL),
+    (dispatch.advisory_outcomes, dispatch.ADVISORY_OUTCOMES_SQL),
     (quality.duplicate_readings, quality.DUPLICATE_READINGS_SQL),
     (quality.duplicate_truck_reports, quality.DUPLICATE_TRUCK_REPORTS_SQL),
     (quality.clean_readings, quality.CLEAN_READINGS_SQL),
