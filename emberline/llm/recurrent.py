@@ -70,9 +70,20 @@ def new_weights(word_counts: np.ndarray, rare_counts: np.ndarray, seed: int = 0)
             "word_bias": np.log(by_class / by_class.sum(1, keepdims=True)).ravel().astype(np.float32)}
 
 
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def _softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log probability of the ``chosen`` column of each row; then, in place of the scores, their
+    exponentials and the sums that turn those into probabilities."""
+    scores -= scores.max(axis=1, keepdims=True)
+    picked = scores[np.arange(len(scores)), chosen]
+    sums = np.exp(scores, out=scores).sum(axis=1, keepdims=True)
+    return picked - np.log(sums[:, 0]), scores, sums
+
+
+def _error(powers: np.ndarray, sums: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Gradient of the log loss by the scores: the probabilities, less one at the chosen column."""
+    powers /= sums
+    powers[np.arange(len(powers)), chosen] -= 1
+    return powers
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -135,28 +146,27 @@ class Reader:
         w = self.w
         out, target = states.reshape(-1, HIDDEN)[live], tokens.ravel()[live]
         classes = np.where(target < self.common, target // PER_CLASS, target - self.common + self.common // PER_CLASS)
-        logs = _log_softmax(out @ w["class"] + w["class_bias"])
-        picked, groups, inner = logs[np.arange(len(live)), classes].astype(np.float64), _by_class(classes, self.common // PER_CLASS), []
+        logs, *outer = _softmax(out @ w["class"] + w["class_bias"], classes)
+        picked, groups, inner = logs.astype(np.float64), _by_class(classes, self.common // PER_CLASS), []
         for k, at in groups:
             words = slice(k * PER_CLASS, (k + 1) * PER_CLASS)
-            within = _log_softmax(out[at] @ w["word"][words].T + w["word_bias"][words])
-            picked[at] += within[np.arange(len(at)), target[at] % PER_CLASS]
-            inner.append(within)
+            logs, *within = _softmax(out[at] @ w["word"][words].T + w["word_bias"][words], target[at] % PER_CLASS)
+            picked[at] += logs
+            if kept:
+                inner.append(within)
         if kept:
-            self._learn(inputs, goes_on, live, kept, out, target, classes, logs, groups, inner)
+            self._learn(inputs, goes_on, live, kept, out, target, classes, outer, groups, inner)
         return picked
 
-    def _learn(self, inputs, goes_on, live, kept, out, target, classes, logs, groups, inner):
+    def _learn(self, inputs, goes_on, live, kept, out, target, classes, outer, groups, inner):
         """One Adam step on the mean log loss of the window, the gradient cut at its start."""
         w, h, n = self.w, HIDDEN, len(live)
-        error = np.exp(logs)
-        error[np.arange(n), classes] -= 1
+        error = _error(*outer, classes)
         grads = {"class": out.T @ error, "class_bias": error.sum(0), "word": np.zeros_like(w["word"]),
                  "word_bias": np.zeros_like(w["word_bias"])}
         d_out = error @ w["class"].T
         for (k, at), within in zip(groups, inner):
-            words, error = slice(k * PER_CLASS, (k + 1) * PER_CLASS), np.exp(within)
-            error[np.arange(len(at)), target[at] % PER_CLASS] -= 1
+            words, error = slice(k * PER_CLASS, (k + 1) * PER_CLASS), _error(*within, target[at] % PER_CLASS)
             grads["word"][words], grads["word_bias"][words] = error.T @ out[at], error.sum(0)
             d_out[at] += error @ w["word"][words]
         d_states = np.zeros((inputs.size, h), np.float32)
