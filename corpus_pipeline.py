@@ -24,9 +24,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the learned quality rules keep."""
-    docs = quality.with_statistics(docs)
-    rules = quality.rules_from_labels(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return docs.where(quality.kept(rules)).drop(*quality.STATISTICS)
+    labels = spark.read.parquet(table_path(sf_dir, "labels"))
+    labelled = docs.join(labels.where("quality is not null"), "doc_id", "left_semi")  # only these need counting to learn
+    rules = quality.rules_from_labels(quality.with_statistics(labelled), labels)
+    return quality.with_statistics(docs).where(quality.kept(rules)).drop(*quality.STATISTICS)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
