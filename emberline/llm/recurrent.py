@@ -20,7 +20,6 @@ import numpy as np
 WINDOW = 32
 HIDDEN = 16
 PER_CLASS = 32
-LEARN_EVERY = 2  # training reads every window for its state and learns from every second
 
 
 @dataclass
@@ -106,10 +105,7 @@ class Reader:
         self.common = len(weights["word"])
 
     def read(self, streams: Streams, documents: int) -> np.ndarray:
-        """Natural log probability of each document; of a rare word only its class counts.
-
-        While learning, only the windows learnt from are counted.
-        """
+        """Natural log probability of each document; of a rare word only its class counts."""
         totals = np.zeros(documents)
         state = np.zeros((streams.tokens.shape[1], HIDDEN), np.float32)
         before = np.zeros(streams.tokens.shape[1], np.int32)
@@ -118,13 +114,11 @@ class Reader:
             tokens, rows, goes_on = (a[at:at + WINDOW, :running] for a in (streams.tokens, streams.rows, streams.goes_on))
             inputs = np.where(goes_on > 0, np.vstack([before[None, :running], tokens[:-1]]), 0)
             before = tokens[-1]
-            learning = bool(self.rate) and at // WINDOW % LEARN_EVERY == 0
-            states, kept = self._states(state[:running], inputs, goes_on, learning)
+            states, kept = self._states(state[:running], inputs, goes_on, bool(self.rate))
             state = states[-1]
-            if learning or not self.rate:
-                live = np.flatnonzero(rows.ravel() >= 0)
-                logs = self._predict(states, inputs, tokens, goes_on, live, kept)
-                totals += np.bincount(rows.ravel()[live], weights=logs, minlength=documents)
+            live = np.flatnonzero(rows.ravel() >= 0)
+            logs = self._predict(states, inputs, tokens, goes_on, live, kept)
+            totals += np.bincount(rows.ravel()[live], weights=logs, minlength=documents)
         return totals
 
     def _states(self, state, inputs, goes_on, learning):

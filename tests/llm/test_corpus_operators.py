@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from emberline.llm import language_model, mixing, near_duplicates, nearest, packing
+from emberline.llm import language_model, mixing, near_duplicates, nearest, packing, recurrent
 from emberline.llm.jobs import ranks_path
 
 
@@ -126,6 +126,13 @@ def test_neighbours_reach_the_recall(spark):
     assert hits >= 0.9 * 10 * len(got)
 
 
+def test_training_learns_from_every_window():
+    documents = [np.full(recurrent.WINDOW, word, np.int32) for word in range(4)]
+    reader = recurrent.Reader(recurrent.new_weights(np.ones(recurrent.PER_CLASS), np.ones(1)), rate=0.01)
+    learnt = reader.read(recurrent.lay_out(documents, 1), len(documents))
+    assert reader.step == len(documents) and (learnt < 0).all()
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     rng = random.Random(9)
     tongues = [[f"{t}{i}" for i in range(40)] for t in ("ka", "lo", "mi")]
