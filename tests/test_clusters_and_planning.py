@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -42,6 +43,15 @@ def test_balanced_assignment_respects_capacity(spark):
     assert len(by_point[(0.0, True)]) == 1
 
 
+def test_balanced_assignment_places_a_crowd_while_there_is_room(spark):
+    f = fires(spark, [(i, 1, 0.00045 + i * 0.001, 0.0, 1) for i in range(1, 21)])
+    t = trucks(spark, [(i, 1, 0.0, 0.0) for i in range(1, 41)] + [(i, 1, 0.0001, 0.0) for i in range(41, 46)])
+    rows = planning.balanced_truck_assignment(t, f, capacity=3, choices=2).collect()
+    taken = Counter(round(r.suggested_latitude, 6) for r in rows)
+    assert len({r.fire_truck_id for r in rows}) == len(rows) == 45 and not any(r.overflow for r in rows)
+    assert taken == {round(i * 0.001, 6): 3 for i in range(1, 16)}  # the nearest 15 points, all full
+
+
 def test_forecast_follows_a_linear_trend(spark):
     # Made-up sensor heating by 10 degrees per hour, plus a faulty reading that must be ignored.
     rows = [(i + 1, 1, 39.0, -121.0, 1, T0 + dt.timedelta(hours=i), 1.0, 300 + 10 * i) for i in range(6)]
