@@ -37,7 +37,7 @@ NOT_MAIN = set("ad ads advert adverts advertisement advertising sponsor sponsore
                "alert popup modal newsletter subscribe signup login comment comments disqus replies respond share sharing "
                "social related recommended widget toolbar pagination contentinfo complementary search".split())
 UNSURE = {"has", "with", "no", "without"}  # "has-sidebar" names a layout, not a sidebar
-ENOUGH = 0.7  # share of a page's text that a container must hold to get its vote
+ENOUGH = 0.7  # share of a page's text that marks a container as part of the main text
 
 
 @dataclass
@@ -54,6 +54,7 @@ class Block:
     containers: tuple[str, ...]
     parts: list[str] = field(default_factory=list)
     linked: int = 0
+    headline: bool = False
 
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
@@ -108,23 +109,48 @@ def blocks(page: str | None) -> Iterator[Block]:
                 dropped = top.dropped or tag in DROPPED or marked and tag not in ("html", "body", "main", "article")
                 stack.append(Element(tag, top.path if tag in LEAVES else f"{top.path}>{name}", dropped))
         if block is None:
-            block = Block(tuple(dict.fromkeys(e.path for e in stack)))
+            block = Block(tuple(dict.fromkeys(e.path for e in stack)), headline=any(e.tag == "h1" for e in stack))
     if at < len(page) and not stack[-1].dropped:
         block.parts.append(page[at:])
     if block.parts:
         yield block
 
 
+def _widened(path: str, headlines: list[tuple[str, ...]]) -> str:
+    """The whole article around a container: the outermost article or main element, without one the
+    outermost container in the body, and in any case all headlines."""
+    names = path.split(">")
+    tags = [name.partition(".")[0] for name in names]
+    whole = next((i for i, tag in enumerate(tags) if tag in ("article", "main")), None)
+    if whole is None:
+        whole = next((i for i, tag in enumerate(tags) if tag not in ("", "html", "body")), len(names) - 1)
+    path = ">".join(names[:whole + 1])
+    while any(path not in containers for containers in headlines):
+        path = path.rpartition(">")[0]
+    return path
+
+
 def best_container(page: str | None) -> tuple[str, int] | None:
-    """Path of the deepest container that holds most of the page's unlinked text, and that text's length."""
+    """Path of the article around the deepest container with most of the page's unlinked text, and the article's length.
+
+    An article may be split into a headline, a lead and a body with containers of
+    their own, so the one that holds most is not yet the whole.
+    """
     held: dict[str, int] = {}
+    headlines = []
     for block in blocks(page):
-        size = max(0, len(block.text()) - 2 * block.linked)
+        text = block.text()
+        size = max(0, len(text) - 2 * block.linked)
         for path in block.containers:
             held[path] = held.get(path, 0) + size
+        if block.headline and text:
+            headlines.append(block.containers)
     total = held.get("", 0)
     rich = [path for path, size in held.items() if total and size >= ENOUGH * total]
-    return max(((path, held[path]) for path in rich), key=lambda p: (p[0].count(">"), p[1], p[0])) if rich else None
+    if not rich:
+        return None
+    path = _widened(max(rich, key=lambda p: (p.count(">"), held[p], p)), headlines)
+    return path, held[path]
 
 
 def extract(page: str | None, paths: list[str]) -> str:

@@ -88,6 +88,14 @@ def test_page_text_follows_the_host(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main><div class=post>{}</div></main>", "<div class=page><div>{}</div></div>", "{}"])
+def test_page_text_keeps_all_parts_of_a_split_article(around):
+    article = f"<h1>Head</h1><div class=lead>Lead</div><div class=content><p>{'word ' * 50}</p></div>"
+    page = f"<html><body class=home><nav>Menu</nav>{around.format(article)}<footer>Imprint</footer></body></html>"
+    path, _ = main_text.best_container(page)
+    assert main_text.extract(page, [path]).split() == ["Head", "Lead"] + ["word"] * 50
+
+
 def test_toxicity_learns_terms_and_exceptions(spark):
     # Made-up insults: "grobnik" marks toxic texts, but clean ones speak of the "silver grobnik".
     texts = [(i, f"plain words grobnik number {i}" if i % 4 == 0 else
