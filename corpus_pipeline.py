@@ -31,17 +31,28 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the least id."""
-    groups = near_duplicates.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each near-duplicate group: the one with the least id.
+
+    Rows get a written key of their own, as ids may be null or repeated.
+    """
+    keyed = written(docs.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(spark, "keyed"), "documents")
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    members = keyed.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))["_row"]
+    first = members.groupBy("component_id").agg(least.alias("_row")).select("_row")
+    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out until each source has its share of words."""
+    """Documents repeated or left out until each source has its share of words.
+
+    Rows of a source that share an id, or have none, are taken equally often, so
+    one row for each id and source tells the copies of all of them.
+    """
     copies = mixing.mix_sources(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    return docs.join(copies.where("copies > 0").select("doc_id", "copies"), "doc_id").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+    taken = copies.where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    return docs.join(taken, same).select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
