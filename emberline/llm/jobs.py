@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import archive, language_model, main_text, mixing, near_duplicates, nearest, packing, quality, toxicity, url_filter
+from emberline.llm import (archive, collocations, language_model, main_text, mixing, near_duplicates, nearest, packing, quality,
+                           set_join, toxicity, url_filter)
 from emberline.llm.text import word_count
 from emberline.session import new_run_dir, written
 from emberline.sources.tables import table_path
@@ -92,3 +93,13 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     scores = language_model.language_model_scores(documents, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language over all documents."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share 85 % of their four-word shingles."""
+    return set_join.similar_documents(_table(spark, folder, "documents"))
