@@ -1,9 +1,9 @@
 """Phrases whose words occur together far more often than their parts would by chance.
 
-Only phrases made of frequent neighbours can be frequent, so a first pass counts
-words and word pairs by hash, and a bit filter keeps the frequent ones. The second
-pass counts the phrases that pass the filter. Each shard sorts them into a minimal
-acyclic count transducer, cut into prefix ranges. The transducers of one range are
+Only phrases made of frequent pairs can be frequent. So words and pairs are counted
+by hash first, then longer phrases of frequent pairs, and a bit filter keeps what is
+frequent. Each shard sorts the phrases that pass it into a minimal acyclic count
+transducer, which is cut into prefix ranges. The transducers of one range are
 united and their counts summed. To score a phrase, its range asks for the counts of
 its parts: the parts needed form a transducer too, which the ranges that hold them
 compose with their own.
@@ -33,7 +33,7 @@ FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0A\x0B\x0C\x0D", b"ab
 READ_AT_ONCE = 4 << 20  # bytes of text whose words are held at a time
 SHARD_PHRASES = 500_000
 MARKS = 32  # keys of a shard that are offered as range bounds
-_PAIR = np.uint64(0x9E3779B97F4A7C15)
+_NEXT = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[bytes, list[bytes]]]:
@@ -52,29 +52,49 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[bytes, list[bytes]]
                 yield lang.encode(), BREAK.join(held).replace(BREAK, b" \xff ").split()
 
 
-def _hashed(known: WordHashes, lang: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words and of each word with the next, and which of both lie within a piece."""
+def _hashed(known: WordHashes, lang: bytes, words: list[bytes], longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length from one, the hash of the phrase that begins at each word, and whether it lies within a piece."""
     one = known.of(words)
     real = one != 0
     one ^= np.uint64(known[BREAK + lang])
-    return one, one[:-1] * _PAIR + one[1:], real, real[:-1] & real[1:]
+    found = [(one, real)]
+    for length in range(1, longest):
+        hashes, within = found[-1]
+        found.append((hashes[:-1] * _NEXT + one[length:], within[:-1] & real[length:]))
+    return found
 
 
-def frequent_neighbours(documents: DataFrame, min_count: int, folder: str) -> np.ndarray:
-    """Bit filter of the hashes of all words and word pairs that occur ``min_count`` times or more.
+def frequent_hashes(documents: DataFrame, lengths: range, min_count: int, pairs: np.ndarray | None = None) -> DataFrame:
+    """``hash`` of the phrases of these lengths that occur ``min_count`` times or more, looking only at phrases
+    whose word pairs all pass the filter ``pairs``."""
+    shared = documents.sparkSession.sparkContext.broadcast(pairs)
 
-    Rare phrases that pass it as well are counted exactly later, so they cost work only.
-    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes(BREAK)
         for lang, words in _read(batches):
-            one, two, real, joined = _hashed(known, lang, words)
-            keys, times = np.unique(np.concatenate([one[real], two[joined]]), return_counts=True)
+            found = _hashed(known, lang, words, lengths[-1])
+            if shared.value is not None:
+                common = passes(shared.value, found[1][0])
+                for length in lengths:
+                    for at in range(length - 1):
+                        found[length - 1][1][:] &= common[at:len(common) - length + 2 + at]
+            keys, times = np.unique(np.concatenate([found[n - 1][0][found[n - 1][1]] for n in lengths]), return_counts=True)
             yield pd.DataFrame({"hash": keys.view(np.int64), "n": times.astype(np.int64)})
 
-    counted = documents.select("text", "lang").mapInPandas(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    frequent = written(counted.where(F.col("n") >= min_count).select("hash"), folder, "frequent")
-    return bit_filter(frequent)
+    counted = documents.select("text", "lang").mapInPandas(count, "hash long, n long")
+    return counted.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("hash")
+
+
+def frequent_phrases(documents: DataFrame, longest: int, min_count: int, folder: str) -> np.ndarray:
+    """Bit filter of all phrases that occur ``min_count`` times or more.
+
+    Rare phrases that pass it as well are counted exactly later, so they cost work only.
+    """
+    short = written(frequent_hashes(documents, range(1, 3), min_count), folder, "frequent-pairs")
+    if longest < 3:
+        return bit_filter(short)
+    long = written(frequent_hashes(documents, range(3, longest + 1), min_count, bit_filter(short)), folder, "frequent-phrases")
+    return bit_filter(short.unionByName(long))
 
 
 def count_shards(documents: DataFrame, bits: np.ndarray, longest: int) -> DataFrame:
@@ -92,16 +112,13 @@ def count_shards(documents: DataFrame, bits: np.ndarray, longest: int) -> DataFr
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, counts = WordHashes(BREAK), Counter()
         for lang, words in _read(batches):
-            one, two, real, joined = _hashed(known, lang, words)
-            counts[lang,] += int(real.sum())
-            for word, times in Counter(compress(words, real & passes(shared.value, one))).items():
-                counts[lang, word] += times
-            pair = joined & passes(shared.value, two)
-            run = pair
-            for length in range(2, longest + 1):
-                for at in np.flatnonzero(run).tolist():
-                    counts[lang, *words[at:at + length]] += 1
-                run = run[:-1] & pair[length - 1:]
+            for length, (hashes, within) in enumerate(_hashed(known, lang, words, longest), 1):
+                if length == 1:
+                    counts[lang,] += int(within.sum())
+                starts = (words[at:] for at in range(length))
+                chosen = Counter(compress(zip(*starts), within & passes(shared.value, hashes)))
+                for phrase, times in chosen.items():
+                    counts[lang, *phrase] += times
             if len(counts) > SHARD_PHRASES:
                 yield shard(counts)
                 counts = Counter()
@@ -198,11 +215,14 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, longest: int
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "collocations")
-    bits = frequent_neighbours(documents, min_count, folder)
+    bits = frequent_phrases(documents, longest, min_count, folder)
     shards = written(count_shards(documents, bits, longest), folder, "shards")
-    bounds = range_bounds(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = range_bounds(shards, parts)
     ranges = written(unite_ranges(shards, bounds, min_count), folder, "ranges")
     phrases = score_phrases(ranges, bounds).where("longer is null or longer < a").drop("longer")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (phrases.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= kept)
-            .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    in_part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(parts))).orderBy(*order)  # no task ranks a whole language
+    best = phrases.withColumn("rank", F.row_number().over(in_part)).where(F.col("rank") <= kept)
+    return (best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
+            .where(F.col("rank") <= kept).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
