@@ -2,8 +2,8 @@
 
 Texts are folded first: letters that look alike become one, digits and signs
 that stand in for letters become those letters, everything else is a gap. The
-lexicon holds word beginnings that labelled toxic documents use far more often
-than clean ones, each with its log ratio as weight, and exception phrases: a term
+lexicon holds words and word beginnings that labelled toxic documents use far more
+often than clean ones, each with its log ratio as weight, and exception phrases: a term
 together with a neighbouring word that only clean documents use. One automaton
 finds terms and exceptions in a single pass over the text, however long.
 """
@@ -20,13 +20,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.session import new_run_dir, written
+
 # Letters of other scripts, and digits or signs, by the Latin letter they pass for. The letter l is folded into i.
 LOOKALIKES = {
     "a": "аαΑА4@", "b": "вβΒВ8", "c": "сϲС", "d": "ԁ", "e": "еεΕЕ3", "g": "ɡ9", "h": "һΗН", "i": "іιΙІlLӏ1",
     "j": "јЈ", "k": "кκΚК", "m": "мΜМ", "n": "ոΝ", "o": "оοΟОσ0", "p": "рρΡР", "q": "ԛ", "s": "ѕЅ5$", "t": "тτΤТ7",
     "u": "υս", "v": "ν", "w": "ԝω", "x": "хχΧХ", "y": "уγУ", "z": "Ζ2",
 }
-SHORTEST, LONGEST = 4, 8  # letters of a word beginning
+SHORTEST, LONGEST = 4, 8  # letters of a word beginning; shorter and longer words are also terms as a whole
 MAX_LABELLED = 20_000
 MIN_RATIO = math.log(8)
 MIN_EVIDENCE = 20.0  # log-likelihood ratio (G) that chance rarely reaches among a million word beginnings
@@ -60,9 +62,16 @@ def _beginnings(word: str) -> Iterator[str]:
     return (word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1))
 
 
+def _terms(word: str) -> Iterator[str]:
+    """What a word may be found by: its beginnings, and the whole word, closed by a space, if they don't say the same."""
+    yield from _beginnings(word)
+    if 1 < len(word) < SHORTEST or len(word) > LONGEST:
+        yield f"{word} "
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """Weights of word beginnings, exception phrases, and the logistic curve of the score."""
+    """Weights of word beginnings and of whole words (closed by a space), exception phrases, and the curve of the score."""
 
     terms: dict[str, float]
     exceptions: tuple[str, ...] = ()
@@ -94,7 +103,7 @@ def hits(folded: str, automaton) -> list[tuple[int, str, float]]:
         if weight is None:
             exempt.append((start, end))
         else:
-            found[start] = max((weight, folded[start + 1:end + 1]), found.get(start, (0.0, "")))
+            found[start] = max((weight, folded[start:end + 1]), found.get(start, (0.0, "")))
     return [(at, term, w) for at, (w, term) in found.items() if not any(a <= at < b for a, b in exempt)]
 
 
@@ -116,7 +125,8 @@ def _tally(labelled: DataFrame, strings) -> DataFrame:
             for text, label in zip(batch["text"], batch["toxic"]):
                 (toxic if label else clean).update(set(strings(fold(text))))
             keys = list(toxic.keys() | clean.keys())
-            yield pd.DataFrame({"key": keys, "toxic": [toxic[k] for k in keys], "clean": [clean[k] for k in keys]})
+            counts = {name: pd.Series([found[k] for k in keys], dtype="int64") for name, found in (("toxic", toxic), ("clean", clean))}
+            yield pd.DataFrame({"key": pd.Series(keys, dtype=object), **counts})
 
     return labelled.mapInPandas(count, "key string, toxic long, clean long").groupBy("key").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -159,21 +169,22 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, max_labelled: int = M
     """Learns terms, exceptions and curve from documents labelled in ``labels`` (doc_id, toxic).
 
     At most ``max_labelled`` labels are used, those with the least hash of their
-    doc_id. Labels that are null or lack a document are ignored. Without both
-    toxic and clean examples the lexicon is empty and every score is low.
+    doc_id, so no more than their words reach the driver. Labels that are null or
+    lack a document are ignored. Without both toxic and clean examples the lexicon
+    is empty and every score is low.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
               .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    labelled = written(texts, new_run_dir(documents.sparkSession, "toxicity"), "labelled")
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic or not n_clean:
         return Lexicon({})
     often = max(3, n_toxic // 200)
-    rows = (_tally(labelled, lambda folded: (b for word in set(folded.split()) for b in _beginnings(word)))
-            .where((F.col("toxic") >= often) & (F.col("toxic") * n_clean >= 8 * F.col("clean") * n_toxic))
-            .orderBy(F.desc("toxic"), "key").limit(10_000).collect())
+    rows = (_tally(labelled, lambda folded: (term for word in set(folded.split()) for term in _terms(word)))
+            .where((F.col("toxic") >= often) & (F.col("toxic") * n_clean >= 8 * F.col("clean") * n_toxic)).collect())
     longer: dict[str, int] = {}
     for row in rows:
         longer[row["key"][:-1]] = max(row["toxic"], longer.get(row["key"][:-1], 0))
@@ -192,7 +203,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, max_labelled: int = M
             yield from (" ".join(pair) for pair in ((*before[-1:], after[0]), tuple(after[:2])) if len(pair) == 2)
 
     exempt = tuple(r["key"] for r in _tally(labelled, phrases).where(f"toxic = 0 and clean >= {often}")
-                   .orderBy(F.desc("clean"), "key").limit(10_000).collect())
+                   .orderBy("key").collect())
     lexicon = Lexicon(terms, exempt)
     curve = [(r["density"], r["toxic"]) for r in labelled.select(_density(F.col("text"), lexicon).alias("density"), "toxic").collect()]
     return Lexicon(terms, exempt, *_fit_curve(curve))
@@ -216,7 +227,8 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """doc_id, score and predicted (1 from a score of 0.3) of every document.
 
-    Only the text is read; repeated rows are scored one by one.
+    Only the text is read; repeated rows are scored one by one, and an empty table
+    gives an empty result.
     """
     return documents.select("doc_id", toxicity(F.col("text"), lexicon).alias("score")).withColumn(
         "predicted", (F.col("score") >= PREDICT_FROM).cast("int"))

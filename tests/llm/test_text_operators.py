@@ -1,7 +1,9 @@
 """Rules, archive, statistics, page text and toxicity against plain Python on made-up rows."""
 
 import hashlib
+import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -92,8 +94,22 @@ def test_page_text_follows_the_host(spark):
 def test_page_text_keeps_all_parts_of_a_split_article(around):
     article = f"<h1>Head</h1><div class=lead>Lead</div><div class=content><p>{'word ' * 50}</p></div>"
     page = f"<html><body class=home><nav>Menu</nav>{around.format(article)}<footer>Imprint</footer></body></html>"
-    path, _ = main_text.best_container(page)
-    assert main_text.extract(page, [path]).split() == ["Head", "Lead"] + ["word"] * 50
+    assert main_text.extract(page, [main_text.best_path(page)]).split() == ["Head", "Lead"] + ["word"] * 50
+
+
+def test_page_text_keeps_an_article_whatever_its_class_and_header():
+    advert, comments = "<div class=ad>Buy this today</div>", f"<div class=comments>{'reply ' * 90}</div>"
+    assert main_text.extract(f"<body><div class='post share-on'><p>{'word ' * 30}</p></div>{comments}</body>", []).split() == ["word"] * 30
+    assert main_text.extract(f"{advert}<article><header><h1>Head</h1></header><p>Body</p><footer>x</footer></article><header>y</header>", []) == "Head Body"
+
+
+@pytest.mark.parametrize("piece", ["<div>x", "<b>x", "<a ", '<a "', "</b>", "<!", "<script>", "<p class='comment'>"])
+def test_odd_pages_are_read_in_time_proportional_to_their_length(piece):
+    def seconds(size):
+        begin = time.process_time()
+        main_text.extract(piece * (size // len(piece)) + ">", [])
+        return time.process_time() - begin
+    assert seconds(1_000_000) < 40 * seconds(100_000) + 1
 
 
 def test_toxicity_learns_terms_and_exceptions(spark):
@@ -111,6 +127,37 @@ def test_toxicity_learns_terms_and_exceptions(spark):
     assert {r.predicted for r in toxicity.score_toxicity(docs, empty).collect()} == {0}
 
 
+def test_toxicity_learns_from_batches_of_one_text(spark):
+    # Made-up insults of two, three and eleven letters.
+    texts = [(i, ["zq you all", "a vux here", "grobnikolos", "a fine day", "", "good zqa words", None][i % 7]) for i in range(140)]
+    docs = spark.createDataFrame([(*row, 1, "x") for row in texts], "doc_id long, text string, toxic int, key string").repartition(40)
+    labels = spark.createDataFrame([(i, int(i % 7 < 3)) for i, _ in texts], "doc_id long, toxic int")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        lexicon = toxicity.learn_lexicon(docs, labels)
+        assert {r.doc_id for r in toxicity.score_toxicity(docs, lexicon).where("predicted = 1").collect()} == {i for i, _ in texts if i % 7 < 3}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert toxicity.score_toxicity(docs.limit(0), lexicon).count() == 0
+
+
+def test_toxicity_hits_equal_a_direct_search():
+    rng = random.Random(2)
+    terms = {"abab": 2.0, "ababa": 3.0, "ab ": 1.5, "bbbbbbbbbb ": 1.0}
+    exceptions = ("abab b", "b abab")
+    automaton = toxicity.Lexicon(terms, exceptions).automaton()
+    for _ in range(300):
+        words = ["".join(rng.choice("ab") for _ in range(rng.choice([1, 2, 4, 5, 10]))) for _ in range(9)]
+        folded, expected, at = toxicity.fold(" ".join(words)), [], 1
+        for i, word in enumerate(words):
+            weight = max((w for t, w in terms.items() if f"{word} ".startswith(t)), default=None)
+            exempt = any(" ".join(words[a:a + 2]) in exceptions for a in (i - 1, i) if a >= 0)
+            if weight and not exempt:
+                expected.append((at, weight))
+            at += len(word) + 1
+        assert sorted((start, weight) for start, _, weight in toxicity.hits(folded, automaton)) == expected
+
+
 @pytest.mark.parametrize("text, folded", [("ＡＢ", " ab "), ("l1I", " iii "), (None, "  ")])
 def test_folding(text, folded):
     assert toxicity.fold(text) == folded
