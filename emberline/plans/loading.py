@@ -7,6 +7,7 @@ Their output goes to a fresh folder under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.schemas import FIRE_EVENTS, FIRE_TRUCKS
 from emberline.session import new_run_dir
@@ -34,6 +35,13 @@ def table_reload(spark: SparkSession, root: str) -> DataFrame:
     return loader.reload_fire_table(spark, lines, target)
 
 
+def apply_resent_files(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the files as first delivered, then repairs the table from the resent ones."""
+    target, lines = new_run_dir(spark, "fire_events_repaired"), read_fire_lines(spark, root)
+    loader.load_fire_readings(spark, lines.where(~F.col("file_path").endswith("-resend.csv")), target)
+    return loader.apply_resent_files(spark, lines, target)
+
+
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     target = new_run_dir(spark, "quarantine")
     return loader.quarantine_bad_lines(read_fire_lines(spark, root), read_truck_lines(spark, root),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from emberline.functions.geo import is_real, point_wkt as wkt_text, wkt_latitude, wkt_longitude
 from emberline.functions.text import vehicle_key
-from emberline.operators import assign, features, layers
+from emberline.operators import assign, features, layers, map_files
 from emberline.plans.sql import NEAREST_CTE, PAIRS_CTE, SAFE_ZONES_CTE
-from emberline.session import new_run_dir
+from emberline.session import new_run_dir, written
 from emberline.sources.tables import read_fires, read_trucks
 
 
@@ -68,6 +68,16 @@ def map_features(spark: SparkSession, root: str) -> DataFrame:
     return features.read_map_features(spark, target)
 
 
+def incident_map_files(spark: SparkSession, root: str) -> DataFrame:
+    """Writes one map file for each incident and returns the features as read back from the files."""
+    trucks, fires = read_trucks(spark, root), read_fires(spark, root)
+    target = new_run_dir(spark, "incident_maps")
+    nearest = written(assign.nearest_distinct_safe_zones(trucks, fires), new_run_dir(spark, "nearest"), "safe-zones")
+    drawn = map_files.incident_features(fires, trucks, nearest)
+    map_files.publish_incident_maps(drawn, target)
+    return map_files.read_incident_maps(spark, target)
+
+
 def point_wkt(spark: SparkSession, root: str) -> DataFrame:
     trucks = read_trucks(spark, root).where(is_real("latitude") & is_real("longitude"))
     return trucks.select("fire_truck_id", wkt_text("latitude", "longitude").alias("wkt"), "latitude", "longitude")
@@ -137,3 +147,32 @@ SELECT event_id, fire_truck_id, suggested_latitude, suggested_longitude, CAST(p.
   latitude + (suggested_latitude - latitude) * (p.i / 19e0 + 1e0 / 20) AS to_latitude,
   longitude + (suggested_longitude - longitude) * (p.i / 19e0 + 1e0 / 20) AS to_longitude
 FROM adv, (SELECT range * 2 AS i FROM range(10)) p"""
+
+INCIDENT_MAP_FILES_SQL = f"""WITH {SAFE_ZONES_CTE}, {PAIRS_CTE}, {NEAREST_CTE},
+arrows AS (
+  SELECT *, fire_latitude + 0.00005e0 * wind_speed_m_per_sec * cos(radians((wind_direction - 1) * 45e0)) AS end_latitude,
+         fire_longitude + 0.00005e0 * wind_speed_m_per_sec * sin(radians((wind_direction - 1) * 45e0)) AS end_longitude,
+         ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][wind_direction] AS compass
+  FROM fire_events WHERE event_id IS NOT NULL AND NOT isnan(fire_latitude) AND NOT isnan(fire_longitude)),
+routes AS (
+  SELECT event_id, fire_truck_id, latitude, longitude, distance_in_meters_to_safe_zone AS d,
+         latitude + (min(suggested_latitude) - latitude) * (18e0 / 19 + 1e0 / 20) AS end_latitude,
+         longitude + (min(suggested_longitude) - longitude) * (18e0 / 19 + 1e0 / 20) AS end_longitude
+  FROM nearest WHERE distance_in_meters_to_safe_zone > 50 AND distance_in_meters_to_safe_zone < 1500
+  GROUP BY event_id, fire_truck_id, latitude, longitude, d, round(suggested_latitude, 9), round(suggested_longitude, 9))
+SELECT event_id, 'fire' AS layer, fire_location_id AS source_id, 'Point' AS geometry_type,
+       'Fire location temperature: ' || sensor_temp_degrees_celsius || '°C' AS label, 1 AS vertices,
+       fire_longitude AS west, fire_latitude AS south, fire_longitude AS east, fire_latitude AS north FROM arrows
+UNION ALL
+SELECT event_id, 'wind', fire_location_id, 'LineString', 'Wind Speed: ' || wind_speed_m_per_sec || ' m/s<br>Direction: ' || compass, 2,
+       least(fire_longitude, end_longitude), least(fire_latitude, end_latitude),
+       greatest(fire_longitude, end_longitude), greatest(fire_latitude, end_latitude)
+FROM arrows WHERE compass IS NOT NULL AND wind_speed_m_per_sec IS NOT NULL
+UNION ALL
+SELECT DISTINCT event_id, 'truck', fire_truck_id, 'Polygon',
+       fire_truck_name || '<br>Water: ' || litres_of_water || 'L<br>Fuel: ' || litres_of_fuel || 'L', 5,
+       longitude - 0.000168e0, latitude - 0.000028e0, longitude + 0.000168e0, latitude + 0.000028e0 FROM nearest
+UNION ALL
+SELECT event_id, 'route', fire_truck_id, 'MultiLineString', 'Suggested safe zone<br>Distance: ' || format('{{:.0f}}', d) || 'm', 20,
+       least(longitude, end_longitude), least(latitude, end_latitude), greatest(longitude, end_longitude), greatest(latitude, end_latitude)
+FROM routes"""

@@ -20,30 +20,27 @@ def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"(2 * 6371000e0 * asin(sqrt(CASE WHEN {a} > 1 THEN 1e0 ELSE {a} END)))"
 
 
-_H = "(45e-5 * cos(radians(45e0)))"
+# Steps north and east from a reading to its safe point, by wind code; a diagonal step is as long as a straight one.
+_UPWIND = """upwind(code, north, east) AS (
+  VALUES (1, -1, 0), (2, -1, -1), (3, 0, -1), (4, 1, -1), (5, 1, 0), (6, 1, 1), (7, 0, 1), (8, -1, 1))"""
+_STEP = "0.00045e0 * CASE WHEN north * east = 0 THEN 1 ELSE cos(radians(45e0)) END"
 
-SAFE_ZONES_CTE = f"""zones AS (
-  SELECT fire_location_id, event_id, event_time, fire_latitude, fire_longitude,
-    {real_sql('fire_latitude')} + CASE wind_direction WHEN 1 THEN -45e-5 WHEN 2 THEN -{_H} WHEN 3 THEN 0e0
-      WHEN 4 THEN {_H} WHEN 5 THEN 45e-5 WHEN 6 THEN {_H} WHEN 7 THEN 0e0 WHEN 8 THEN -{_H} END AS suggested_latitude,
-    {real_sql('fire_longitude')} + CASE wind_direction WHEN 1 THEN 0e0 WHEN 2 THEN -{_H} WHEN 3 THEN -45e-5
-      WHEN 4 THEN -{_H} WHEN 5 THEN 0e0 WHEN 6 THEN {_H} WHEN 7 THEN 45e-5 WHEN 8 THEN {_H} END AS suggested_longitude
-  FROM fire_events)"""
+SAFE_ZONES_CTE = f"""{_UPWIND},
+zones AS (
+  SELECT r.*, {real_sql('fire_latitude')} + north * {_STEP} AS suggested_latitude,
+         {real_sql('fire_longitude')} + east * {_STEP} AS suggested_longitude
+  FROM fire_events r LEFT JOIN upwind ON code = wind_direction)"""
 
 PAIRS_CTE = f"""pairs AS (
-  SELECT t.event_id, t.fire_truck_id, t.litres_of_water, t.litres_of_fuel, t.fire_truck_name, t.latitude,
-         t.longitude, t.event_time AS report_time, z.event_time AS reading_time, z.fire_location_id,
-         z.suggested_latitude, z.suggested_longitude,
-         {haversine_sql('t.latitude', 't.longitude', 'z.suggested_latitude', 'z.suggested_longitude')}
-           AS distance_in_meters_to_safe_zone
-  FROM fire_trucks_location t JOIN zones z ON t.event_id = z.event_id
-  WHERE t.valid)"""
+  SELECT t.* EXCLUDE event_time, t.event_time AS report_time, z.event_time AS reading_time, fire_location_id,
+         suggested_latitude, suggested_longitude,
+         {haversine_sql('latitude', 'longitude', 'suggested_latitude', 'suggested_longitude')} AS distance_in_meters_to_safe_zone
+  FROM zones z JOIN fire_trucks_location t USING (event_id) WHERE valid)"""
 
 NEAREST_CTE = """nearest AS (
-  SELECT p.event_id, p.fire_truck_id, p.litres_of_water, p.litres_of_fuel, p.fire_truck_name, p.latitude,
-         p.longitude, p.distance_in_meters_to_safe_zone, p.suggested_latitude, p.suggested_longitude
-  FROM pairs p JOIN (SELECT fire_truck_id, min(distance_in_meters_to_safe_zone) AS d FROM pairs
-                     GROUP BY fire_truck_id) m
-    ON p.fire_truck_id = m.fire_truck_id AND p.distance_in_meters_to_safe_zone = m.d)"""
+  SELECT event_id, fire_truck_id, litres_of_water, litres_of_fuel, fire_truck_name, latitude, longitude,
+         distance_in_meters_to_safe_zone, suggested_latitude, suggested_longitude
+  FROM pairs WHERE distance_in_meters_to_safe_zone IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY fire_truck_id ORDER BY distance_in_meters_to_safe_zone) = 1)"""
 
 VEHICLE_KEY_SQL = "lower(regexp_replace(trim(fire_truck_name), '\\s+', ' ', 'g'))"

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from emberline.schemas import FIRE_FILE_FIELDS, TRUCK_FILE_FIELDS, TRUCK_NAME_MAX
 
 END_OF_DATA = "\\."
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
 _TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
@@ -37,6 +36,18 @@ def _time_value(v: Column) -> Column:
     return F.when(v.rlike(_TIME) & (part[5] < 60), ts)
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Adds ``_parts``, the line split at commas with an even number of quotes after them.
+
+    Lines are cut at their quotes first, and commas outside quotes become line
+    breaks, which no line holds. That takes time in proportion to the line.
+    """
+    df = lines.withColumn("_pieces", F.split("line", '"', -1)).withColumn("_quotes", F.size("_pieces") - 1)
+    outside = F.transform("_pieces", lambda piece, at: F.when((F.col("_quotes") - at) % 2 == 0, F.translate(piece, ",", "\n"))
+                          .otherwise(piece))
+    return df.withColumn("_parts", F.split(F.array_join(outside, '"'), "\n", -1)).drop("_pieces", "_quotes")
+
+
 def parse_fields(lines: DataFrame, fields: list[str], kinds: dict[str, str],
                  text_max: int | None = None) -> DataFrame:
     """Adds the typed fields, ``is_data`` (false for the end marker) and ``reason`` (NULL when good).
@@ -44,7 +55,7 @@ def parse_fields(lines: DataFrame, fields: list[str], kinds: dict[str, str],
     The work is staged (raw field, unquoted value, typed value, fault) so each
     step is computed once per line and the generated code stays small.
     """
-    df = lines.withColumn("_parts", F.split(F.col("line"), _SPLIT, -1))
+    df = with_fields(lines)
     raw = {f"_raw{i}": F.try_element_at(F.col("_parts"), F.lit(i + 1)) for i in range(len(fields))}
     df = df.withColumns(raw)
     unquoted = {}

@@ -68,9 +68,46 @@ def reload_fire_table(spark: SparkSession, lines: DataFrame, table_root: str) ->
 
     The old version stays readable until the new one is published, and reruns
     (also after a run that stopped part way) leave exactly one copy of the rows.
+    Versions that this program has replaced are dropped.
     """
     publish.create_if_absent(spark, table_root, FIRE_EVENTS, FIRE_SORT_KEYS)
     load_fire_readings(spark, lines, table_root)
+    publish.drop_replaced(spark, table_root)
+    return publish.read_current(spark, table_root, FIRE_EVENTS)
+
+
+RESENT = r"((?:-resend)*)\.csv\z"
+
+
+def replaced_files(parsed: DataFrame) -> DataFrame:
+    """file_path and replaced_by of every file that a clean resent file replaces.
+
+    A file is resent under its own path with ``-resend`` before the final ``.csv``,
+    once or more, so a clean resent file replaces the original and every earlier
+    sending. One with a bad line replaces nothing.
+    """
+    files = parsed.groupBy("file_path").agg(F.bool_or(F.col("reason").isNotNull()).alias("bad")).select(
+        "file_path", "bad", F.regexp_replace("file_path", RESENT, ".csv").alias("original"),
+        F.length(F.regexp_extract("file_path", RESENT, 1)).alias("sending"))
+    latest = files.where(~F.col("bad")).groupBy("original").agg(
+        F.max_by("file_path", "sending").alias("replaced_by"), F.max("sending").alias("latest"))
+    return files.join(latest, "original").where(F.col("sending") < F.col("latest")).select("file_path", "replaced_by")
+
+
+def apply_resent_files(spark: SparkSession, lines: DataFrame, table_root: str) -> DataFrame:
+    """Publishes the readings of all files with resent ones in place of their originals, and drops the outdated table.
+
+    The rejected files and the replacements are listed beside the table, in
+    ``_rejected`` and ``_replaced``, for each run anew.
+    """
+    parsed = _staged(delimited.parse_fire_lines(lines), "staging_fire_lines")
+    replaced = replaced_files(parsed)
+    rows = delimited.clean_file_rows(parsed).join(replaced.select("file_path"), "file_path", "left_anti")
+    keyed = number_rows(rows, "fire_location_id").select(*[F.col(f.name).cast(f.dataType) for f in FIRE_EVENTS.fields])
+    version = publish.publish(keyed, table_root, FIRE_SORT_KEYS)
+    delimited.rejected_files(parsed).write.parquet(f"{table_root}/_rejected/run={version}")
+    replaced.write.parquet(f"{table_root}/_replaced/run={version}")
+    publish.drop_replaced(spark, table_root)
     return publish.read_current(spark, table_root, FIRE_EVENTS)
 
 

@@ -122,11 +122,15 @@ ALERT_SCHEMA = T.StructType([
 def heat_alerts_stream(readings: DataFrame, output: str, checkpoint: str, threshold: int = 800):
     """One alert per distinct hot reading; repeated deliveries of it raise no second one.
 
-    The state holds the least key of each content, so the alert carries it in
-    whatever order the copies arrive.
+    The state holds the least key of each content and the time of the batch that
+    brought it. An alert is written in that batch alone, so a further copy writes
+    nothing. Only a copy with a lesser key than all before corrects the alert.
     """
-    alerts = (readings.where(F.col("sensor_temp_degrees_celsius") >= threshold).groupBy(*FIRE_CONTENT)
-              .agg(F.min("fire_location_id").alias("alert_id")))
+    arrived = F.current_timestamp()  # in a stream this is the time of the batch, also when the batch is repeated
+    alerts = (readings.where(F.col("sensor_temp_degrees_celsius") >= threshold).withColumn("_arrived", arrived).groupBy(*FIRE_CONTENT)
+              .agg(F.min(F.struct("fire_location_id", "_arrived")).alias("_first"))
+              .where(F.col("_first._arrived") == arrived)
+              .select(*FIRE_CONTENT, F.col("_first.fire_location_id").alias("alert_id")))
     return _run(alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                 .foreachBatch(lambda df, batch_id: _write_batch(df, output, batch_id)))
 

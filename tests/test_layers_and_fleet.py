@@ -64,9 +64,9 @@ def test_labels(spark):
 
 def test_scene_centre_counts_ties_once_each(spark):
     f = fires(spark, [(1, 1, 0.0, 0.0, 1)])
-    assignments = spark.createDataFrame([(1, 9, 3.0, 3.0), (1, 9, 3.0, 3.0)],
-                                        "event_id long, fire_truck_id long, latitude double, longitude double")
-    c = layers.scene_center(layers.scene_points(f, assignments)).first()
+    assignments = spark.createDataFrame([(1, 9, 3.0, 3.0, 2)],
+                                        "event_id long, fire_truck_id long, latitude double, longitude double, readings long")
+    c = layers.scene_center(layers.weighted_scene_points(f, assignments)).first()
     assert (c.center_latitude, c.center_longitude, c.points) == (2.0, 2.0, 3)
 
 

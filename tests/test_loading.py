@@ -1,13 +1,15 @@
 """Loading delivered files: bad files rejected whole, gap-free keys, defaults and the name bound."""
 
 import os
+import random
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from emberline.schemas import FIRE_EVENTS, FIRE_TRUCKS
 from emberline.sources import incremental, loader, publish
-from emberline.sources.delimited import parse_truck_lines
+from emberline.sources.delimited import parse_truck_lines, with_fields
 
 
 def _lines(spark, files):
@@ -124,3 +126,35 @@ def test_line_numbers_hold_across_many_splits_of_one_file(spark):
         (1, "first"), (2, "second")]
     order = sorted(keyed, key=lambda r: (r.file_path, r.line_number))
     assert [r.k for r in order] == list(range(10, 10 + len(order)))
+
+
+def test_a_line_of_many_quoted_fields_is_bad_and_others_load(spark):
+    lines = _lines(spark, {"in/a.csv": GOOD_A, "in/long.csv": ['"x",' * 100_000 + '"'], "in/q.csv": ['1,"2024-07-24 14:00:00",1,2,3,4,5"']})
+    rows, rejected = loader.fire_rows(lines)
+    assert rows.count() == 2 and sorted(r.file_path for r in rejected.collect()) == ["in/long.csv", "in/q.csv"]
+
+
+def test_commas_split_where_an_even_number_of_quotes_follows(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choice('",a ') for _ in range(rng.randrange(14))) for _ in range(400)]
+    got = with_fields(spark.createDataFrame([(t,) for t in texts], "line string")).collect()
+    assert {r.line: r._parts for r in got} == {t: re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*$)', t) for t in texts}
+
+
+def test_resent_files_replace_their_originals_and_the_outdated_table_goes(spark):
+    root = tempfile.mkdtemp(prefix="emberline-resent-")
+    row = lambda event: f'{event},"2024-07-24 14:00:00",1,2,3,4,5'
+    files = {"in/a.csv": [row(1)], "in/a-resend.csv": [row(2)] * 2, "in/a-resend-resend.csv": BAD,  # the last sending is bad
+             "in/b.csv": BAD, "in/b-resend.csv": [row(3)], "in/B.csv": [row(4)], "in/c-resend.csv": [row(5)],
+             "in/d.csv": [row(6)], "in/d-resend.csv": ["\\."], "in/e.csv.csv": [row(7)], "in/e-resend.csv.csv": [row(8)]}
+    lines = _lines(spark, files)
+    loader.load_fire_readings(spark, lines.where("file_path = 'in/a.csv'"), root)
+    os.makedirs(f"{root}/version-of-someone-else")
+    for _ in range(2):
+        table = loader.apply_resent_files(spark, lines, root)
+        assert [r.event_id for r in table.orderBy("fire_location_id").collect()] == [4, 2, 2, 3, 5, 8, 7]
+    replaced = {(r.file_path, r.replaced_by) for r in spark.read.parquet(f"{root}/_replaced").collect()}
+    assert replaced == {("in/a.csv", "in/a-resend.csv"), ("in/b.csv", "in/b-resend.csv"), ("in/d.csv", "in/d-resend.csv")}
+    assert spark.read.parquet(f"{root}/_rejected").select("file_path").distinct().count() == 2
+    assert sorted(f.partition("-")[0] for f in os.listdir(root) if f.startswith("version-")) == ["version"] * 2
+    assert os.path.isdir(f"{root}/version-of-someone-else")

@@ -48,6 +48,8 @@ CASES = [
     (maps.incident_bounds, maps.INCIDENT_BOUNDS_SQL),
     (maps.truck_footprints, maps.TRUCK_FOOTPRINTS_SQL),
     (maps.route_segments, maps.ROUTE_SEGMENTS_SQL),
+    (maps.incident_map_files, maps.INCIDENT_MAP_FILES_SQL),
+    (assignment.truck_zone_distances, assignment.TRUCK_ZONE_DISTANCES_SQL),
 ]
 
 

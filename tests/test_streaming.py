@@ -72,6 +72,17 @@ def test_heat_alerts_once_per_distinct_reading(spark):
         r[0] for r in expected.select("alert_id").collect())
 
 
+def test_a_copy_in_a_later_batch_raises_no_second_alert(spark):
+    from tests.builders import T0, fires as make_fires
+    hot = lambda key, temp: (key, 1, 1.0, 2.0, 1, T0, 5.0, temp)  # made-up readings of one place and time
+    rows = make_fires(spark, [hot(5, 900), hot(6, 900), hot(7, 700), hot(11, 900), hot(12, 950), hot(21, 900), hot(22, None)])
+    inbox, run = tempfile.mkdtemp(prefix="emberline-inbox-"), tempfile.mkdtemp(prefix="emberline-run-")
+    for lo in (0, 10, 20):
+        _deliver(rows, inbox, "fire_events", "fire_location_id", lo, lo + 10)
+        jobs.heat_alerts_stream(jobs.table_stream(spark, inbox, "fire_events", FIRE_EVENTS), f"{run}/out", f"{run}/cp")
+    assert sorted(r.alert_id for r in spark.read.parquet(f"{run}/out").collect()) == [5, 12]
+
+
 def test_nearest_safe_zone_updates_in_small_batches(spark):
     from tests.builders import fires as make_fires, trucks as make_trucks
     # Made-up rows in incident 1, with a truck at (0, 0); code 1 puts each safe point 0.00045 degrees south.
