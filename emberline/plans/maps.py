@@ -167,7 +167,7 @@ UNION ALL
 SELECT event_id, 'wind', fire_location_id, 'LineString', 'Wind Speed: ' || wind_speed_m_per_sec || ' m/s<br>Direction: ' || compass, 2,
        least(fire_longitude, end_longitude), least(fire_latitude, end_latitude),
        greatest(fire_longitude, end_longitude), greatest(fire_latitude, end_latitude)
-FROM arrows WHERE compass IS NOT NULL AND wind_speed_m_per_sec IS NOT NULL
+FROM arrows WHERE wind_direction BETWEEN 1 AND 8 AND wind_speed_m_per_sec IS NOT NULL
 UNION ALL
 SELECT DISTINCT event_id, 'truck', fire_truck_id, 'Polygon',
        fire_truck_name || '<br>Water: ' || litres_of_water || 'L<br>Fuel: ' || litres_of_fuel || 'L', 5,

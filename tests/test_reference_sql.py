@@ -49,7 +49,6 @@ CASES = [
     (maps.truck_footprints, maps.TRUCK_FOOTPRINTS_SQL),
     (maps.route_segments, maps.ROUTE_SEGMENTS_SQL),
     (maps.incident_map_files, maps.INCIDENT_MAP_FILES_SQL),
-    (assignment.truck_zone_distances, assignment.TRUCK_ZONE_DISTANCES_SQL),
 ]
 
 
@@ -60,3 +59,9 @@ def test_matches_reference_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     got = job(spark, folder).toPandas()
     assert_same_rows(got, duckdb_result(folder, sql))
+
+
+def test_all_distances_match_reference_sql(spark):
+    folder = data_dir("sf0.001")  # every pair of an incident, so a small table gives many rows
+    got = assignment.truck_zone_distances(spark, folder).toPandas()
+    assert_same_rows(got, duckdb_result(folder, assignment.TRUCK_ZONE_DISTANCES_SQL))
