@@ -32,8 +32,8 @@ COUNTERS, PART = 1 << 21, 1 << 15  # counters that estimate how common a shingle
 MOST_MATCHES = 4
 COMPARED = 20.0  # cost of comparing two documents in full, in matches of one shingle
 PAIRED = 32  # documents that may share a prefix shingle before groups are used to save pairs
-ROUNDS = 6
-PAIRS_PER_TASK = 1_000_000
+ROUNDS, CHOSEN = 3, 3  # how often documents of a crowd are compared with some of them, and with how many
+PAIRS_PER_TASK = 4_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -159,7 +159,7 @@ def _labels(nodes: DataFrame, links: DataFrame, folder: str, name: str) -> DataF
 def _link_crowds(crowds: DataFrame, links: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """``links`` and enough further ones to join all linked documents that share a crowded prefix shingle.
 
-    In each round the documents of a crowd are compared with one of them, another
+    In each round the documents of a crowd are compared with a few of them, others
     each time and only across groups. Once few pairs are left that lie in different
     groups, or after ``ROUNDS``, they are all compared.
     """
@@ -172,14 +172,16 @@ def _link_crowds(crowds: DataFrame, links: DataFrame, sets: DataFrame, percent:
         left = crowd.agg(F.sum(F.expr("(all - most) * all")).alias("pairs"), F.sum("all").alias("rows")).first()
         if not left["rows"]:
             break
-        last = number == ROUNDS or left["pairs"] <= PAIRED * left["rows"]
+        last = number == ROUNDS or left["pairs"] <= max(PAIRED * left["rows"], PAIRS_PER_TASK)
         apart = placed.join(crowd.select("hash", "main"), "hash")
         if last:
             others, every = apart.where("label != main"), _second(apart.drop("main"))
             pairs = salted_equi_join(others, every, "hash", hot_key_salts(others, every, "hash", PAIRS_PER_TASK), "node")
         else:
-            chosen = apart.groupBy("hash").agg(F.min_by(F.struct("node", "n", "label"), F.xxhash64("node", F.lit(number))).alias("one"))
-            pairs = apart.join(chosen, "hash").withColumns({f"{c}2": F.col("one")[c] for c in ("node", "n", "label")})
+            member = F.struct(*[F.col(c).alias(f"{c}2") for c in ("node", "n", "label")])
+            some = F.array(*[F.min_by(member, F.xxhash64("node", F.lit(CHOSEN * number + at))) for at in range(CHOSEN)])
+            chosen = apart.groupBy("hash").agg(some.alias("some")).select("hash", F.explode(F.array_distinct("some")).alias("one"))
+            pairs = apart.join(chosen.select("hash", "one.*"), "hash")
         pairs = pairs.where((F.col("label") != F.col("label2")) & _alike_in_size(percent))
         pairs = pairs.select(F.least("node", "node2").alias("src"), F.greatest("node", "node2").alias("dst")).distinct()
         links = links.unionByName(written(_linked(pairs, sets, percent), folder, f"crowd-links-{number}"))

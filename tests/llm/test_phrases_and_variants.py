@@ -95,7 +95,10 @@ def plain_groups(rows, length, percent):
 
 
 @pytest.mark.parametrize("paired", [32, 2])
-def test_similar_documents_equal_plain_comparison(spark, paired):
+def test_similar_documents_equal_plain_comparison(spark, paired, monkeypatch):
+    if paired == 2:  # crowds of any size first go through the rounds
+        monkeypatch.setattr(set_join, "PAIRS_PER_TASK", 1)
+        monkeypatch.setattr(set_join, "PAIRED", 1)
     rng = random.Random(7)
     words = [f"w{i}" for i in range(400)]
     rows = [(None, "Lone words here now again", "en"), (5000, None, "en"), (5001, " \n", "en"), (5002, "one two", "en"), (5003, "ONE two", "en")]
