@@ -147,6 +147,12 @@ def min_distance(trucks: DataFrame, fires: DataFrame, grid: spatial.Grid = spati
             .select("event_id", "fire_truck_id", F.col("distance_m").alias("distance_in_meters_to_safe_zone")))
 
 
+def assigned_reports(trucks: DataFrame, fires: DataFrame) -> DataFrame:
+    """The reports that have a nearest safe point, each once and without the search for it."""
+    served = _incident_flags(fires).where("has_safe_point").select("event_id")
+    return _placed(valid_trucks(trucks), "latitude", "longitude").join(served, "event_id", "left_semi")
+
+
 def unassigned_trucks(trucks: DataFrame, fires: DataFrame) -> DataFrame:
     """Every report that gets no safe point, with the first reason that applies."""
     flags = _incident_flags(fires)

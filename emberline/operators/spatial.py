@@ -206,9 +206,9 @@ def nearest_points(queries: DataFrame, points: DataFrame, group_cols: list[str],
     nearer; rows with rank at most ``k`` are returned, with ``distance_m`` and
     ``rank``. With ``eps > 0`` and ``k = 1`` the search may stop at a point at
     most ``1 + eps`` times farther than the nearest, and returns the nearest of
-    those it measured. With ``k = 1``, ``tie_decimals`` (at least 0) makes distances
-    that round to the same number of metres ties. NULL or NaN positions and NULL
-    groups take no part.
+    those it measured. ``tie_decimals`` (at least 0) makes distances that round to
+    the same number of metres ties. NULL or NaN positions and NULL groups take no
+    part.
     """
     group_cols = list(group_cols)
     q, p = _prepare(queries, points, group_cols, q_lat, q_lon, p_lat, p_lon, p_weight,
@@ -217,15 +217,15 @@ def nearest_points(queries: DataFrame, points: DataFrame, group_cols: list[str],
     pts, cells, level_rows, point_rows = _stage(p, group_cols, grid)
     kept = _descend(q, cells, group_cols, query_key, grid, k, eps, None, level_rows)
     pairs = _measure(kept, pts, group_cols, grid, point_rows)
+    measure = (lambda c: F.col(c)) if tie_decimals is None else (lambda c: F.round(c, tie_decimals))
     if k == 1:
         best = F.min("distance_m").over(_query_window(query_key))
-        measure = (lambda c: F.col(c)) if tie_decimals is None else (lambda c: F.round(c, tie_decimals))
         ranked = (pairs.withColumn("_best", best)
                   .where(measure("distance_m") == measure("_best"))
                   .drop("_best").withColumn("rank", F.lit(1)))
     else:
-        upto = Window.partitionBy(*query_key).orderBy("distance_m").rangeBetween(Window.unboundedPreceding, 0)
-        same = Window.partitionBy(*query_key, "distance_m")
+        upto = Window.partitionBy(*query_key).orderBy(measure("distance_m")).rangeBetween(Window.unboundedPreceding, 0)
+        same = Window.partitionBy(*query_key, measure("distance_m"))
         ranked = (pairs.withColumn("_le", F.sum(_P_W).over(upto))
                   .withColumn("_eq", F.sum(_P_W).over(same))
                   .withColumn("rank", (F.col("_le") - F.col("_eq") + 1).cast("int"))

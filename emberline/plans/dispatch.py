@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import assign, dispatch, fleet
+from emberline.operators import assign, dispatch, first_alarm, fleet, timeline
 from emberline.plans.fleet import LATEST_CTE, LEVEL_SQL
 from emberline.plans.sql import NEAREST_CTE, PAIRS_CTE, SAFE_ZONES_CTE, VEHICLE_KEY_SQL, haversine_sql
 from emberline.schemas import FIRE_EVENTS, FIRE_TRUCKS
@@ -25,6 +25,14 @@ def advisory_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return dispatch.advisory_outcomes(read_trucks(spark, root), read_fires(spark, root))
 
 
+def first_alarm_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    return first_alarm.first_alarm_dispatch(read_fires(spark, root), read_trucks(spark, root))
+
+
+def after_action_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.after_action_timeline(read_fires(spark, root), read_trucks(spark, root))
+
+
 def dispatch_from_files(spark: SparkSession, root: str) -> DataFrame:
     """Loads the delivered files and publishes the dispatch table made from them.
 
@@ -56,6 +64,34 @@ SELECT event_id, vehicle_key, resource, CASE WHEN distance_m IS NOT NULL THEN pa
 FROM offers
 QUALIFY row_number() OVER (PARTITION BY event_id, vehicle_key, resource ORDER BY distance_m NULLS LAST, fire_truck_id) = 1"""
 
+FIRST_ALARM_DISPATCH_SQL = f"""WITH alarms AS (
+  SELECT * FROM fire_events
+  WHERE event_id IS NOT NULL AND event_time IS NOT NULL AND NOT isnan(fire_latitude) AND NOT isnan(fire_longitude)
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_time, fire_location_id) = 1),
+known AS (
+  SELECT a.event_id, a.fire_location_id AS alarm_id, {VEHICLE_KEY_SQL} AS vehicle_key, t.fire_truck_id, t.event_time,
+         round({haversine_sql('fire_latitude', 'fire_longitude', 'latitude', 'longitude')}, 3) AS distance_m
+  FROM alarms a JOIN fire_trucks_location t ON t.event_time <= a.event_time
+  WHERE valid AND fire_truck_name IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+  QUALIFY row_number() OVER (PARTITION BY a.event_id, vehicle_key ORDER BY t.event_time DESC, t.fire_truck_id DESC) = 1)
+SELECT event_id, alarm_id, row_number() OVER (PARTITION BY event_id ORDER BY distance_m, event_time DESC, fire_truck_id) AS rank,
+       vehicle_key, fire_truck_id, event_time, distance_m
+FROM known QUALIFY rank <= 5"""
+
+AFTER_ACTION_TIMELINE_SQL = LATEST_CTE + """,
+hours AS (
+  SELECT event_id, date_trunc('hour', event_time) AS hour_start, count(*) AS readings,
+         max(sensor_temp_degrees_celsius) AS max_temperature
+  FROM fire_events WHERE event_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2),
+known AS (
+  SELECT h.event_id, h.hour_start, v.vehicle_key, v.litres_of_water, v.litres_of_fuel
+  FROM hours h JOIN v ON v.event_id = h.event_id AND v.event_time < h.hour_start + INTERVAL 1 HOUR
+  QUALIFY row_number() OVER (PARTITION BY h.event_id, h.hour_start, v.vehicle_key
+                             ORDER BY v.event_time DESC, v.fire_truck_id DESC) = 1)
+SELECT event_id, hour_start, readings, max_temperature, count(vehicle_key) AS vehicles,
+       coalesce(sum(litres_of_water), 0)::BIGINT AS litres_of_water, coalesce(sum(litres_of_fuel), 0)::BIGINT AS litres_of_fuel
+FROM hours LEFT JOIN known USING (event_id, hour_start) GROUP BY ALL"""
+
 _OFF_WIND = """degrees(atan2((v.longitude - f.fire_longitude) * cos(radians(f.fire_latitude)), v.latitude - f.fire_latitude))
       - (f.wind_direction - 1) * 45"""
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from emberline.functions.geo import is_real, point_wkt as wkt_text, wkt_latitude, wkt_longitude
 from emberline.functions.text import vehicle_key
-from emberline.operators import assign, features, layers, map_files
+from emberline.operators import assign, features, layers, map_files, tiles
 from emberline.plans.sql import NEAREST_CTE, PAIRS_CTE, SAFE_ZONES_CTE
-from emberline.session import new_run_dir, written
+from emberline.session import new_run_dir, shared_dir, written
+from emberline.sources import publish
 from emberline.sources.tables import read_fires, read_trucks
 
 
@@ -78,6 +79,17 @@ def incident_map_files(spark: SparkSession, root: str) -> DataFrame:
     return map_files.read_incident_maps(spark, target)
 
 
+def fire_map_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the tiles as the next version of one table, in place of an earlier run's, and returns them.
+
+    Viewers that still read the version before keep it.
+    """
+    made = tiles.fire_map_tiles(read_fires(spark, root), read_trucks(spark, root))
+    table = f"{shared_dir(spark)}/fire_map_tiles"
+    version = publish.publish(made, table, ["zoom", "x", "y"])
+    return spark.read.schema(made.schema).parquet(publish.version_path(table, version))
+
+
 def point_wkt(spark: SparkSession, root: str) -> DataFrame:
     trucks = read_trucks(spark, root).where(is_real("latitude") & is_real("longitude"))
     return trucks.select("fire_truck_id", wkt_text("latitude", "longitude").alias("wkt"), "latitude", "longitude")
@@ -176,3 +188,15 @@ UNION ALL
 SELECT event_id, 'route', fire_truck_id, 'MultiLineString', 'Suggested safe zone<br>Distance: ' || format('{{:.0f}}', d) || 'm', 20,
        least(longitude, end_longitude), least(latitude, end_latitude), greatest(longitude, end_longitude), greatest(latitude, end_latitude)
 FROM routes"""
+
+FIRE_MAP_TILES_SQL = f"""WITH {SAFE_ZONES_CTE}, {PAIRS_CTE}, {NEAREST_CTE},
+places AS (
+  SELECT fire_latitude AS lat, fire_longitude AS lon, 1 AS reading, nullif(sensor_temp_degrees_celsius, 9999) AS temperature
+  FROM fire_events
+  UNION ALL
+  SELECT any_value(latitude), any_value(longitude), 0, NULL FROM nearest GROUP BY fire_truck_id)
+SELECT zoom::INTEGER AS zoom, floor(pow(2, zoom) * (lon + 180) / 360)::BIGINT AS x,
+       floor(pow(2, zoom) * (1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2)::BIGINT AS y,
+       sum(reading)::BIGINT AS readings, max(temperature) AS max_temperature, sum(1 - reading)::BIGINT AS trucks
+FROM places, range(15) levels(zoom)
+WHERE NOT isnan(lat) AND NOT isnan(lon) AND lat BETWEEN -85 AND 85 AND lon >= -180 AND lon < 180 GROUP BY 1, 2, 3"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.schemas import FIRE_EVENTS, FIRE_TRUCKS
+from emberline.schemas import FIRE_EVENTS, FIRE_TRUCKS, SENSOR_SERIES
 from emberline.session import new_run_dir
 from emberline.streaming import jobs
 
@@ -40,6 +40,13 @@ def streaming_heat_alerts(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_alerts(spark, f"{run}/out")
 
 
+def streaming_silence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "silence_alerts_stream")
+    series = jobs.table_stream(spark, root, "sensor_series", SENSOR_SERIES)
+    jobs.silence_alerts_stream(series, f"{run}/out", f"{run}/checkpoint", limit_minutes=20)
+    return jobs.read_silences(spark, f"{run}/out")
+
+
 def streaming_nearest_safe_zone(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "nearest_stream")
     jobs.nearest_safe_zone_stream(_readings(spark, root), _trucks(spark, root), f"{run}/state", f"{run}/checkpoint")
@@ -57,3 +64,12 @@ STREAMING_HEAT_ALERTS_SQL = """SELECT min(fire_location_id) AS alert_id, event_i
 FROM fire_events WHERE sensor_temp_degrees_celsius >= 800
 GROUP BY event_id, event_time, fire_latitude, fire_longitude, wind_direction, wind_speed_m_per_sec,
   sensor_temp_degrees_celsius"""
+
+STREAMING_SILENCE_ALERTS_SQL = """WITH heard AS (
+  SELECT DISTINCT event_id, fire_latitude, fire_longitude, event_time FROM sensor_series
+  WHERE event_id IS NOT NULL AND event_time IS NOT NULL AND NOT isnan(fire_latitude) AND NOT isnan(fire_longitude)),
+followed AS (
+  SELECT *, lead(event_time) OVER (PARTITION BY event_id, fire_latitude, fire_longitude ORDER BY event_time) AS heard_again,
+         max(event_time) OVER () AS latest FROM heard)
+SELECT event_id, fire_latitude, fire_longitude, event_time AS silent_since, heard_again
+FROM followed WHERE coalesce(heard_again, latest) > event_time + INTERVAL 20 MINUTE"""

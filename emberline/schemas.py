@@ -15,6 +15,9 @@ FIRE_EVENTS = T.StructType([
     T.StructField("sensor_temp_degrees_celsius", T.LongType()),
 ])
 
+# Readings of the fixed sensors that report regularly: a key of their own, otherwise the same columns.
+SENSOR_SERIES = T.StructType([T.StructField("series_reading_id", T.LongType()), *FIRE_EVENTS.fields[1:]])
+
 FIRE_TRUCKS = T.StructType([
     T.StructField("fire_truck_id", T.LongType()),
     T.StructField("event_id", T.LongType()),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emberline.operators import assign
+from emberline.operators import assign, silence
 from emberline.operators.fires import hour_start
 from emberline.operators.fleet import identified_reports
 from emberline.operators.quality import FIRE_CONTENT
@@ -141,6 +141,47 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return log.select(*ALERT_SCHEMA.fieldNames())
 
 
+def _silence_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Silences that are new, end otherwise than before, or turned out not to be any."""
+    key = [*silence.SENSOR, "silent_since"]
+    both = (before.withColumnRenamed("heard_again", "_before").withColumn("_was", F.lit(True))
+            .join(now.withColumn("_is", F.lit(True)), key, "full"))
+    change = (F.when(F.col("_is").isNull(), "withdrawn").when(F.col("_was").isNull(), "raised")
+              .when(~F.col("_before").eqNullSafe(F.col("heard_again")), "corrected"))
+    return both.select(*key, "heard_again", change.alias("change")).where(F.col("change").isNotNull())
+
+
+def silence_alerts_stream(readings: DataFrame, root: str, checkpoint: str, limit_minutes: int = 20):
+    """Alerts for sensors that send nothing for more than ``limit_minutes``, kept right as readings arrive.
+
+    A batch merges its readings into the runs that the batch before left, however
+    late they are, and writes the runs and the alerts that changed. It reads one
+    earlier folder and replaces its own, so a replay writes the same rows again.
+    Folders of runs older than the last two batches are not read any more.
+    """
+    def runs_after(spark: SparkSession, batch_id: int) -> DataFrame:
+        if batch_id < 0:
+            return spark.createDataFrame([], silence.RUN_SCHEMA)
+        return spark.read.schema(silence.RUN_SCHEMA).parquet(f"{root}/runs/{BATCH_COL}={batch_id:012d}")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        before = runs_after(batch.sparkSession, batch_id - 1)
+        arrived = silence.reading_runs(batch, limit_minutes)
+        _write_batch(silence.merge_runs(before.unionByName(arrived), limit_minutes), f"{root}/runs", batch_id)
+        now = runs_after(batch.sparkSession, batch_id)
+        changes = _silence_changes(silence.silences(before, limit_minutes), silence.silences(now, limit_minutes))
+        _write_batch(changes, f"{root}/alerts", batch_id)
+
+    return _run(readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
+
+
+def read_silences(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts that stand: each with its latest end, without those withdrawn."""
+    schema = T.StructType([*silence.SILENCE_SCHEMA.fields, T.StructField("change", T.StringType())])
+    log = read_latest(spark, f"{root}/alerts", [*silence.SENSOR, "silent_since"], schema)
+    return log.where(F.col("change") != "withdrawn").drop("change")
+
+
 POSITION_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("latitude", T.DoubleType()),
     T.StructField("longitude", T.DoubleType()), T.StructField("suggested_latitude", T.DoubleType()),

@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["fire_events", "fire_trucks_location", "fire_event_lines", "truck_report_lines"]
+TABLES = ["fire_events", "fire_trucks_location", "fire_event_lines", "truck_report_lines", "sensor_series"]
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from emberline.plans import assignment, dispatch, fleet, maps, quality, readings
+from emberline.plans import assignment, dispatch, fleet, maps, quality, readings, streams
 from tests.compare import assert_same_rows, duckdb_result
 from tests.conftest import data_dir
 
@@ -40,6 +40,8 @@ CASES = [
     (dispatch.refill_partners, dispatch.REFILL_PARTNERS_SQL),
     (dispatch.trucks_in_fire_path, dispatch.TRUCKS_IN_FIRE_PATH_SQL),
     (dispatch.advisory_outcomes, dispatch.ADVISORY_OUTCOMES_SQL),
+    (dispatch.first_alarm_dispatch, dispatch.FIRST_ALARM_DISPATCH_SQL),
+    (dispatch.after_action_timeline, dispatch.AFTER_ACTION_TIMELINE_SQL),
     (quality.duplicate_readings, quality.DUPLICATE_READINGS_SQL),
     (quality.duplicate_truck_reports, quality.DUPLICATE_TRUCK_REPORTS_SQL),
     (quality.clean_readings, quality.CLEAN_READINGS_SQL),
@@ -49,6 +51,8 @@ CASES = [
     (maps.truck_footprints, maps.TRUCK_FOOTPRINTS_SQL),
     (maps.route_segments, maps.ROUTE_SEGMENTS_SQL),
     (maps.incident_map_files, maps.INCIDENT_MAP_FILES_SQL),
+    (maps.fire_map_tiles, maps.FIRE_MAP_TILES_SQL),
+    (streams.streaming_silence_alerts, streams.STREAMING_SILENCE_ALERTS_SQL),
 ]
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch counterparts after deliveries in parts and a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators import assign, fires as fire_ops, fleet
 from emberline.plans import streams
-from emberline.schemas import FIRE_EVENTS, FIRE_TRUCKS
+from emberline.schemas import FIRE_EVENTS, FIRE_TRUCKS, SENSOR_SERIES
 from emberline.sources.tables import read_fires, read_trucks
 from emberline.streaming import jobs
 from tests.compare import assert_same_rows
@@ -131,3 +132,33 @@ def test_tables_stored_as_folders_stream_like_single_files(spark):
     assert streams.streaming_heat_alerts(spark, root).count() == streams.streaming_heat_alerts(spark, folder).count() > 0
     assert_same_rows(streams.streaming_nearest_safe_zone(spark, root).toPandas(),
                      assign.nearest_safe_zone(trucks, fires).toPandas())
+
+
+def test_silence_alerts_follow_late_and_repeated_readings(spark):
+    """Made-up sensors: late readings correct, split and remove alerts, across a restart after every delivery."""
+    start = dt.datetime(2024, 7, 24, 12, 0)
+    at = lambda minute: start + dt.timedelta(minutes=minute)
+    row = lambda key, sensor, minute: (key, 1, at(minute), float(sensor), 0.0, 1, 5.0, 300)
+    deliveries = [
+        [row(1, 1, 0), row(2, 1, 100), row(3, 2, 0), row(4, 3, 80)],    # 1 silent 0 to 100; 2 silent since 0; 3 just in time
+        [row(11, 1, 50), row(12, 1, 100), row(13, 2, 20)],              # late: splits 1's silence; 2's starts later
+        [row(21, 1, 20), row(22, 1, 35), row(23, 2, 101)],              # late: removes 1's first part; 2 is heard again
+        [row(31, 1, 20), (32, 1, None, 9.0, 0.0, 1, 5.0, 300), (33, 1, at(900), float("nan"), 0.0, 1, 5.0, 300)],
+    ]
+    expected = [
+        {(1, 0, 100), (2, 0, None)},
+        {(1, 0, 50), (1, 50, 100), (2, 20, None)},
+        {(1, 50, 100), (2, 20, 101), (3, 80, None)},
+        {(1, 50, 100), (2, 20, 101), (3, 80, None)},
+    ]
+    inbox, run = tempfile.mkdtemp(prefix="emberline-inbox-"), tempfile.mkdtemp(prefix="emberline-run-")
+    minute = lambda t: None if t is None else int((t - start).total_seconds() // 60)
+    for n, (rows, alerts) in enumerate(zip(deliveries, expected)):
+        _deliver(spark.createDataFrame(rows, SENSOR_SERIES), inbox, "sensor_series", "series_reading_id", n * 10, n * 10 + 10)
+        jobs.silence_alerts_stream(jobs.table_stream(spark, inbox, "sensor_series", SENSOR_SERIES), f"{run}/out", f"{run}/cp")
+        got = [(int(r.fire_latitude), minute(r.silent_since), minute(r.heard_again))
+               for r in jobs.read_silences(spark, f"{run}/out").collect()]
+        assert sorted(got, key=str) == sorted(alerts, key=str)
+    log = spark.read.parquet(f"{run}/out/alerts")
+    assert log.where("_batch = 3").count() == 0  # repeated and unusable readings change nothing
+    assert log.where("fire_latitude = 1 AND change = 'withdrawn'").count() == 1
