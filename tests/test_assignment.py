@@ -128,3 +128,17 @@ def test_as_of_window_edges_to_the_microsecond(spark):
     f2 = [r for r in f if r[0] != 2]
     rows = assign.nearest_safe_zone_as_of(trucks(spark, [(1, 1, 0.0, 0.0, True, 1, 1, "x", t)]), fires(spark, f2)).collect()
     assert len(rows) == 1 and rows[0].suggested_latitude == pytest.approx(0.001)
+
+
+def test_few_pairs_leave_the_search_where_points_are_dense(spark):
+    """6,000 made-up points within some 500 metres: a query may not be paired with all that lie around it."""
+    rnd = random.Random(5)
+
+    def place():
+        return 39.7 + rnd.random() * 0.0049, -121.9 + rnd.random() * 0.0049
+
+    points = spark.createDataFrame([(1, *place(), 1) for _ in range(6000)], "g long, _p_lat double, _p_lon double, _p_w long")
+    queries = spark.createDataFrame([(1, *place()) for _ in range(500)], "g long, _q_lat double, _q_lon double")
+    for k in (1, 3):
+        pairs = spatial._candidates(queries, points, ["g"], k, 0.0, 0.0, spatial.Grid(tile_rows=256))
+        assert 500 * k <= pairs.count() <= 2000 * k
