@@ -241,8 +241,7 @@ def _tiles_in_reach(queries: DataFrame, points: DataFrame, group_cols: list[str]
              .withColumn("_bound", F.min(F.when(F.col("_held") >= k, F.col("_span"))).over(Window.partitionBy(*key)))
              .withColumn("_bound", F.coalesce("_bound", F.lit(_WHOLE_SPHERE)))
              .where(F.sqrt("_gap") <= F.sqrt("_bound") + margin))
-    box = F.struct("_tile", *[f"p{e}{a}" for a in _AXES for e in ("lo", "hi")])
-    return pairs.groupBy(*key).agg(F.first("_bound").alias("_bound"), F.collect_list(box).alias("_tiles"))
+    return pairs.select(*key, "_tile", "_bound", *[f"p{e}{a}" for e in ("lo", "hi") for a in _AXES])
 
 
 def _group_codes(queries: pa.Table, points: pa.Table, group_cols: list[str]):
@@ -255,6 +254,26 @@ def _group_codes(queries: pa.Table, points: pa.Table, group_cols: list[str]):
     return codes[:len(queries)], codes[len(queries):]
 
 
+def _with_nearest_tile(queries: DataFrame, reach: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Each query with the ``_tile`` in reach whose farthest corner is nearest, and the ``_bound`` of its reach."""
+    def route(q: pa.Table, boxes: pa.Table) -> pa.Table:
+        q_group, box_group = _group_codes(q, boxes, group_cols)
+        ends = [[t.to_numpy() for t in (q[a], boxes[f"plo{a}"], boxes[f"phi{a}"])] for a in _AXES]
+        kept, chosen = [], []
+        for start in range(0, len(q) if len(boxes) else 0, 256):
+            part = slice(start, start + 256)
+            span = sum(np.maximum(at[part, None] - lo, hi - at[part, None]) ** 2 for at, lo, hi in ends)
+            span[q_group[part, None] != box_group] = np.inf
+            served = np.isfinite(span.min(axis=1))
+            kept.append(np.nonzero(served)[0] + start)
+            chosen.append(span.argmin(axis=1)[served])
+        i, j = (pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (kept, chosen))
+        return pa.table({c: q[c].take(i) for c in q.column_names} | {c: boxes[c].take(j) for c in ("_tile", "_bound")})
+
+    schema = StructType([*queries.schema, reach.schema["_tile"], reach.schema["_bound"]])
+    return queries.groupBy("_q_tile").cogroup(reach.groupBy("_q_tile")).applyInArrow(route, schema)
+
+
 def _compare(queries: DataFrame, points: DataFrame, group_cols: list[str], k: int, margin: float, grid: Grid) -> DataFrame:
     """Pairs of each query with the points of its ``_tile`` that can be among its ``k`` nearest within ``_bound``.
 
@@ -300,20 +319,15 @@ def _candidates(queries: DataFrame, points: DataFrame, group_cols: list[str], k:
     pts = _in_tiles(points, group_cols, _P_LAT, _P_LON, "_tile", grid, (folder, "points"))
     asked = _in_tiles(queries, group_cols, _Q_LAT, _Q_LON, "_q_tile", grid, (folder, "queries"))
     reach = written(_tiles_in_reach(asked, pts, group_cols, k, margin), folder, "reach")
-    at = lambda a: F.col(a)
-    span = lambda t: _span(at, at, lambda a: t[f"plo{a}"], lambda a: t[f"phi{a}"])
-    gap = lambda t: _gap(at, at, lambda a: t[f"plo{a}"], lambda a: t[f"phi{a}"])
-    nearest_tile = F.array_min(F.transform("_tiles", lambda t: F.struct(span(t).alias("span"), t["_tile"].alias("tile"))))
-    key = [*group_cols, "_q_tile"]
-    first = asked.join(reach, key).withColumn("_tile", nearest_tile["tile"]).drop("_tiles")
+    first = written(_with_nearest_tile(asked, reach, group_cols), folder, "first")
     near = written(_compare(first, pts, group_cols, k, margin, grid), folder, "near")
+    at, lo, hi = F.col, lambda a: F.col(f"plo{a}"), lambda a: F.col(f"phi{a}")
     arc = lambda square: F.asin(F.least(F.sqrt(square) / 2, F.lit(1.0)))
     others = (near.where("_once").select(*asked.columns, "_bound", F.col("_tile").alias("_seen"))
-              .join(reach.where(F.size("_tiles") > 1).select(*key, "_tiles"), key)
-              .withColumn("_t", F.explode("_tiles")).drop("_tiles")
-              .where((F.col("_t._tile") != F.col("_seen"))
-                     & (arc(gap(F.col("_t"))) * (1.0 + eps) <= arc(F.col("_bound")) + margin + _ROUNDING ** 0.5))
-              .select(*asked.columns, "_bound", "_t._tile"))
+              .join(reach.drop("_bound"), [*group_cols, "_q_tile"])
+              .where((F.col("_tile") != F.col("_seen"))
+                     & (arc(_gap(at, at, lo, hi)) * (1.0 + eps) <= arc(F.col("_bound")) + margin + _ROUNDING ** 0.5))
+              .select(*asked.columns, "_bound", "_tile"))
     return near.unionByName(_compare(others, pts, group_cols, k, margin, grid)).drop("_q_tile", "_tile", "_bound", "_once", *_AXES)
 
 
