@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from emberline.operators import assign, spatial
+from emberline.operators import assign, skew, spatial
 from emberline.functions.geo import EARTH_RADIUS_M
 from tests.builders import T0, fires, trucks
 import datetime as dt
@@ -142,3 +142,11 @@ def test_few_pairs_leave_the_search_where_points_are_dense(spark):
     for k in (1, 3):
         pairs = spatial._candidates(queries, points, ["g"], k, 0.0, 0.0, spatial.Grid(tile_rows=256))
         assert 500 * k <= pairs.count() <= 2000 * k
+
+
+def test_large_incident_is_paired_in_blocks_on_both_sides(spark):
+    """2,000 readings and 1,000 reports (made up) in blocks of 1,000 pairs: every pair once."""
+    readings = spark.range(2000).selectExpr("1 AS event_id", "id AS reading")
+    reports = spark.range(1000).selectExpr("1 AS event_id", "id AS report")
+    pairs = skew.blockwise_equi_join(readings, reports, "event_id", 1000, "reading", "report")
+    assert pairs.count() == pairs.distinct().count() == 2_000_000
