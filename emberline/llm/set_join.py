@@ -8,7 +8,8 @@ compared in full. Rare shingles come first in the order, so most meet nobody.
 
 Only groups are wanted, not all pairs in them. Equal sets are folded to one. Where
 many documents share a prefix shingle, each is first compared with a few of them,
-and then only documents that are still in different groups are paired.
+and then only documents that are still in different groups are paired. The place of
+the shared shingle in both sets bounds their overlap, which spares most of these pairs.
 """
 
 from __future__ import annotations
@@ -117,7 +118,10 @@ def with_prefixes(documents: DataFrame, counts: np.ndarray, length: int, percent
 
 
 def _shared_keys(sets: DataFrame, folder: str) -> DataFrame:
-    """hash, node, n and matches of the prefix shingles that several sets have, and ``holders``, how many do."""
+    """hash, node, n and matches of the prefix shingles that several sets have, and ``holders``, how many do.
+
+    ``place`` counts the rarer shingles of the set, ``before`` those of them that other sets may have as well.
+    """
     sizes = (sets.select(F.explode("prefix").alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("holders"))
              .where("holders > 1"))
     sizes = written(sizes, folder, "shared-shingles")
@@ -125,11 +129,14 @@ def _shared_keys(sets: DataFrame, folder: str) -> DataFrame:
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [prefix[passes(bits.value, prefix.view(np.uint64))] for prefix in map(np.asarray, batch["prefix"])]
+            prefixes = [np.asarray(prefix) for prefix in batch["prefix"]]
+            places = [np.flatnonzero(passes(bits.value, prefix.view(np.uint64))) for prefix in prefixes]
+            found = [prefix[at] for prefix, at in zip(prefixes, places)]
             yield batch[["node", "n", "matches"]].loc[batch.index.repeat([len(f) for f in found])].assign(
-                hash=np.concatenate([np.empty(0, np.int64), *found]))
+                hash=np.concatenate([np.empty(0, np.int64), *found]), place=np.concatenate([np.empty(0, np.int64), *places]),
+                before=np.concatenate([np.empty(0, np.int64), *[np.arange(len(f)) for f in found]]))
 
-    kept = sets.select("node", "n", "matches", "prefix").mapInPandas(spread, "hash long, node long, n long, matches int")
+    kept = sets.select("node", "n", "matches", "prefix").mapInPandas(spread, "hash long, node long, n long, matches int, place long, before long")
     return written(kept.join(sizes, "hash"), folder, "keys")
 
 
@@ -138,6 +145,17 @@ def _alike_in_size(percent: int) -> Column:
     return 100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")
 
 
+def _may_overlap(percent: int) -> Column:
+    """Whether two sets can link if this is the first crowded shingle that they share.
+
+    They share fewer rarer shingles than their prefixes must have in common, or they would
+    have been paired by those, and no more from here on than either set has left.
+    """
+    rarer = F.least("before", "before2", F.col("matches") - 1, F.col("matches2") - 1)
+    most = F.least(F.col("n") - F.col("place"), F.col("n2") - F.col("place2")) + rarer
+    return (100 + percent) * most >= percent * (F.col("n") + F.col("n2"))
+
+
 def _second(keys: DataFrame) -> DataFrame:
     return keys.select("hash", *[F.col(c).alias(f"{c}2") for c in keys.columns if c not in ("hash", "holders")])
 
@@ -159,11 +177,12 @@ def _labels(nodes: DataFrame, links: DataFrame, folder: str, name: str) -> DataF
 def _link_crowds(crowds: DataFrame, links: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """``links`` and enough further ones to join all linked documents that share a crowded prefix shingle.
 
-    In each round the documents of a crowd are compared with a few of them, others
-    each time and only across groups. Once few pairs are left that lie in different
-    groups, or after ``ROUNDS``, they are all compared.
+    In each round the documents of a crowd are compared with a few of them, only across
+    groups: with one that has the fewest rare shingles, so it is like most, and with others
+    each time. Once few pairs are left that lie in different groups, or a round finds no
+    link, or after ``ROUNDS``, they are all compared.
     """
-    nodes = crowds.select("node").distinct()
+    nodes, quiet = crowds.select("node").distinct(), False
     for number in range(ROUNDS + 1):
         placed = written(crowds.join(_labels(nodes, links, folder, f"crowd-labels-{number}"), "node"), folder, f"placed-{number}")
         groups = placed.groupBy("hash", "label").agg(F.count(F.lit(1)).alias("members"))
@@ -172,19 +191,21 @@ def _link_crowds(crowds: DataFrame, links: DataFrame, sets: DataFrame, percent:
         left = crowd.agg(F.sum(F.expr("(all - most) * all")).alias("pairs"), F.sum("all").alias("rows")).first()
         if not left["rows"]:
             break
-        last = number == ROUNDS or left["pairs"] <= max(PAIRED * left["rows"], PAIRS_PER_TASK)
+        last = quiet or number == ROUNDS or left["pairs"] <= max(PAIRED * left["rows"], PAIRS_PER_TASK)
         apart = placed.join(crowd.select("hash", "main"), "hash")
         if last:
             others, every = apart.where("label != main"), _second(apart.drop("main"))
             pairs = salted_equi_join(others, every, "hash", hot_key_salts(others, every, "hash", PAIRS_PER_TASK), "node")
         else:
-            member = F.struct(*[F.col(c).alias(f"{c}2") for c in ("node", "n", "label")])
-            some = F.array(*[F.min_by(member, F.xxhash64("node", F.lit(CHOSEN * number + at))) for at in range(CHOSEN)])
+            member = F.struct(*[F.col(c).alias(f"{c}2") for c in ("node", "n", "matches", "place", "before", "label")])
+            drawn = [F.xxhash64("node", F.lit(CHOSEN * number + at)) for at in range(CHOSEN)]
+            some = F.array(*[F.min_by(member, by) for by in (F.struct("place", drawn[0]), *drawn[1:])])
             chosen = apart.groupBy("hash").agg(some.alias("some")).select("hash", F.explode(F.array_distinct("some")).alias("one"))
             pairs = apart.join(chosen.select("hash", "one.*"), "hash")
-        pairs = pairs.where((F.col("label") != F.col("label2")) & _alike_in_size(percent))
+        pairs = pairs.where((F.col("label") != F.col("label2")) & _alike_in_size(percent) & _may_overlap(percent))
         pairs = pairs.select(F.least("node", "node2").alias("src"), F.greatest("node", "node2").alias("dst")).distinct()
-        links = links.unionByName(written(_linked(pairs, sets, percent), folder, f"crowd-links-{number}"))
+        found = written(_linked(pairs, sets, percent), folder, f"crowd-links-{number}")
+        links, quiet = links.unionByName(found), found.isEmpty()
         if last:
             break
     return links
@@ -205,7 +226,7 @@ def similar_documents(documents: DataFrame, length: int = SHINGLE_WORDS, percent
         F.min("row").alias("node"), F.min("doc_id").alias("first"), F.min_by(F.struct("n", "matches", "prefix"), "row").alias("set"))
         .select("digest", "node", "first", "set.*"), folder, "sets")
     keys = _shared_keys(sets, folder)
-    few, crowds = keys.where(F.col("holders") <= paired), keys.where(F.col("holders") > paired).drop("holders", "matches")
+    few, crowds = keys.where(F.col("holders") <= paired), keys.where(F.col("holders") > paired).drop("holders")
     pairs = few.join(_second(few), "hash").where((F.col("node") < F.col("node2")) & _alike_in_size(percent))
     pairs = written(pairs.groupBy(F.col("node").alias("src"), F.col("node2").alias("dst")).agg(
         F.count(F.lit(1)).alias("met"), F.first(F.least("matches", "matches2")).alias("needed")).where("met >= needed"), folder, "pairs")

@@ -114,6 +114,20 @@ def test_similar_documents_equal_plain_comparison(spark, paired, monkeypatch):
     assert sorted(map(tuple, got), key=str) == plain_groups(rows, 4, 85)
 
 
+def test_unlike_variants_of_one_text_are_seldom_compared(spark, monkeypatch):
+    compared, linked = [], set_join._linked
+    monkeypatch.setattr(set_join, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    rows = [(0, " ".join(f"w{i}" for i in range(150)), "en")]
+    for doc_id in range(1, 121):  # each differs from the first text in one or three words of its own
+        words = rows[0][1].split()
+        for at in random.Random(doc_id).sample(range(5, 145, 5), 1 if doc_id % 10 == 0 else 3):
+            words[at] = f"own{doc_id}x{at}"
+        rows.append((doc_id, " ".join(words), "en"))
+    got = set_join.similar_documents(_documents(spark, rows)).collect()
+    assert sorted(map(tuple, got), key=str) == plain_groups(rows, 4, 85)
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_similar_documents_without_rows(spark):
     assert set_join.similar_documents(_documents(spark, [])).count() == 0
     assert [tuple(r) for r in set_join.similar_documents(_documents(spark, [(3, None, None)])).collect()] == [(3, 0, 3)]
